@@ -21,13 +21,9 @@ Spark's state store inside the checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keelson.context import job_dir
 from keelson.functions.columns import col, utc_date
@@ -165,60 +161,42 @@ def streaming_model_monitoring(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---- boarding counts with late corrections ---------------------------------------------
 
-_BOARDING_STATE = "loaded long, day int, embarked string, survived int"
-_BOARDING_DELTA = "day int, embarked string, dn long, ds long"
-
-
-def _boarding_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per passenger: keep its latest row; when a later load arrives, retract the old row's counts."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["loaded", "day", "embarked", "survived"], na_position="first")
-    newest = rows.iloc[-1]
-    new = (int(newest["loaded"]), int(newest["day"]), newest["embarked"], int(newest["survived"]))
-    new = (new[0], new[1], None if pd.isna(new[2]) else new[2], new[3])
-    out = []
-    if state.exists:
-        old = state.get
-        if old[0] >= new[0]:
-            return
-        out.append((old[1], old[2], -1, -int(old[3] == 1)))
-    out.append((new[1], new[2], 1, int(new[3] == 1)))
-    state.update(new)
-    yield pd.DataFrame(out, columns=["day", "embarked", "dn", "ds"])
-
 
 def run_boarding_counts(stream: DataFrame, out_dir: str) -> None:
-    """Passengers and survivors per boarding day and port, each passenger counted once by its latest load.
+    """Keep each passenger's latest (boarding day, port, outcome) as loads stream in, late ones included.
 
-    Rows may arrive months after boarding; nothing is dropped.  Per-passenger
-    state (its current row) lives in the state store; a newer load emits a
-    retraction of the old row and the new row as count deltas, and each
-    batch writes its summed deltas to its own folder.
+    A streaming aggregation on passenger_id holds the latest load per passenger
+    in the state store (JVM-side, no Python per key).  In update mode each
+    batch emits only the passengers whose current row changed, and writes
+    them to its own folder; no watermark, so a load arriving months after
+    boarding still replaces the older row.
     """
     slim = stream.select(
         "passenger_id",
-        F.unix_micros("loaded_at").alias("loaded"),
-        F.unix_date(utc_date(F.col("boarded_at"))).alias("day"),
+        "loaded_at",
+        utc_date(F.col("boarded_at")).alias("day"),
         "embarked",
         "survived",
     )
-    deltas = slim.groupBy("passenger_id").applyInPandasWithState(
-        _boarding_changes, _BOARDING_DELTA, _BOARDING_STATE, "append", GroupStateTimeout.NoTimeout
+    latest = slim.groupBy("passenger_id").agg(
+        F.max(F.struct("loaded_at", "day", "embarked", "survived")).alias("r")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("day", "embarked").agg(F.sum("dn").alias("dn"), F.sum("ds").alias("ds"))
-        summed.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/deltas", batch_id))
+        batch.select("passenger_id", "r.*").write.mode("overwrite").parquet(
+            _batch_path(f"{out_dir}/changes", batch_id)
+        )
 
-    run_to_end(deltas.writeStream.outputMode("append").foreachBatch(write), f"{out_dir}/checkpoint")
+    run_to_end(latest.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/checkpoint")
 
 
 def read_boarding_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = spark.read.parquet(f"{out_dir}/deltas")
-    totals = deltas.groupBy("day", "embarked").agg(
-        F.sum("dn").cast("bigint").alias("n"), F.sum("ds").cast("bigint").alias("n_survived")
+    """(day, embarked, n, n_survived) over each passenger's newest written row."""
+    changes = spark.read.parquet(f"{out_dir}/changes").drop("batch")
+    current = latest_per_key(changes, "passenger_id", "loaded_at")
+    return current.groupBy("day", "embarked").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("survived") == 1).alias("n_survived")
     )
-    return totals.where(F.col("n") > 0).select(F.date_from_unix_date("day").alias("day"), "embarked", "n", "n_survived")
 
 
 def streaming_boarding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
