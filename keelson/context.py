@@ -46,3 +46,17 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one named Parquet table in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def spread_for_cpu(df):
+    """Round-robin the rows over the cluster's cores when the input has fewer partitions than cores.
+
+    CPU-heavy per-row work (regex parsing) on an input of a few large
+    files would otherwise run in a few tasks.  Inputs that already have
+    enough partitions - any large table - are returned unchanged, so they
+    are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -244,7 +244,7 @@ def run_manifest_ingest(stream: DataFrame, out_dir: str) -> None:
     table is only ever appended to, and a replayed batch rewrites its own
     output instead of duplicating it.
     """
-    classified = classify_lines(stream).where(F.col("kind").isin("valid", "invalid"))
+    classified = classify_lines(stream).where(F.col("kind") != "header").where(F.col("kind") != "blank")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
