@@ -60,3 +60,14 @@ def spread_for_cpu(df):
     if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a DataFrame reading it.
+
+    For inputs that several actions read (fitting, then applying): the
+    upstream shuffles run once, and the lineage is cut, so a lost executor
+    re-reads the checkpoint instead of recomputing from the source.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

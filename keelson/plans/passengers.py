@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.columns import col
+from keelson.context import job_dir, materialize
 from keelson.operators.clean import drop_sparse_columns, fill_constant, fit_medians, fit_modes, impute
 from keelson.operators.ordering import rank_rows, top_rows
 from keelson.operators.profile import (
@@ -28,6 +28,7 @@ from keelson.operators.profile import (
 )
 from keelson.operators.quantiles import approx_quantiles, exact_lower_quantiles, grouped_approx_quantiles
 from keelson.plans.tables import current_passengers, passengers
+from keelson.sources.sink import ResultSink
 
 # Latest load per passenger, as a DuckDB common table expression.
 CURRENT_PASSENGERS_SQL = """
@@ -74,14 +75,14 @@ FILTER_KNOWN_PORT_SQL = "SELECT * FROM passengers WHERE embarked IS NOT NULL"
 
 def impute_median_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current passengers with missing (null or NaN) ages filled by the approximate median age."""
-    cur = current_passengers(spark, tables_dir, ["age"])
+    cur = materialize(current_passengers(spark, tables_dir, ["age"]))
     fills = fit_medians(cur, ["age"], exact=False)
     return impute(cur, fills).select("passenger_id", "age")
 
 
 def impute_mode_port(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current passengers with missing ports filled by the most frequent port."""
-    cur = current_passengers(spark, tables_dir, ["embarked"])
+    cur = materialize(current_passengers(spark, tables_dir, ["embarked"]))
     fills = fit_modes(cur, ["embarked"])
     return impute(cur, fills).select("passenger_id", "embarked")
 
@@ -113,7 +114,7 @@ FROM current
 
 def clean_passenger_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-ready passengers: median-filled age, mode-filled port, identifying and sparse columns removed."""
-    cur = current_passengers(spark, tables_dir)
+    cur = materialize(current_passengers(spark, tables_dir))
     fills = {**fit_medians(cur, ["age"], exact=False), **fit_modes(cur, ["embarked"])}
     return impute(cur, fills).select("survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked")
 
@@ -158,12 +159,23 @@ SELECT current.*, loads.n_loads FROM current JOIN loads USING (passenger_id)
 """
 
 
-def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+EDA_COLUMNS = ["position", "column_name", "data_type", "n_null", "n_nonnull", "mean", "stddev", "min_text", "max_text"]
+
+
+def eda_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of every stored passenger column: type, nulls, non-nulls, mean, deviation, min and max."""
-    prof = column_profile(passengers(spark, tables_dir))
-    return prof.select(
-        "position", "column_name", "data_type", "n_null", "n_nonnull", "mean", "stddev", "min_text", "max_text"
-    )
+    return column_profile(passengers(spark, tables_dir)).select(*EDA_COLUMNS)
+
+
+def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the passenger profile as the first section of this run's report and return the report.
+
+    The report folder is overwritten at the start of each run; further
+    sections of a run are added with ``ResultSink.append``.
+    """
+    sink = ResultSink(spark, job_dir(spark, "passenger_eda_report", tables_dir))
+    sink.start(eda_profile(spark, tables_dir))
+    return sink.read().select(*EDA_COLUMNS)
 
 
 def passenger_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +214,7 @@ def age_fare_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numeric_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact lower median and value count of each numeric column over current passengers."""
-    cur = current_passengers(spark, tables_dir, NUMERIC_COLUMNS)
+    cur = materialize(current_passengers(spark, tables_dir, NUMERIC_COLUMNS))
     return exact_lower_quantiles(cur, NUMERIC_COLUMNS, 0.5)
 
 

@@ -295,10 +295,18 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+EDA_COLUMNS = ["position", "column_name", "data_type", "n_nonnull", "mean", "stddev", "min_text", "max_text"]
+
+
 def shopper_eda(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile of every stored shopper column: type, non-nulls, mean, deviation, min and max."""
-    prof = column_profile(shoppers(spark, tables_dir))
-    return prof.select("position", "column_name", "data_type", "n_nonnull", "mean", "stddev", "min_text", "max_text")
+    """Write the profile of every stored shopper column as this run's report and return it.
+
+    Type, non-nulls, mean, sample deviation, min and max per column; the
+    report folder is overwritten at the start of each run.
+    """
+    sink = ResultSink(spark, job_dir(spark, "shopper_eda_report", tables_dir))
+    sink.start(column_profile(shoppers(spark, tables_dir)).select(*EDA_COLUMNS))
+    return sink.read().select(*EDA_COLUMNS)
 
 
 def write_segmentation(spark: SparkSession, tables_dir: str, out_dir: str, ks=SWEEP_KS) -> None:

@@ -28,7 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.context import job_dir
+from keelson.context import job_dir, materialize
 from keelson.operators.features import assemble_vector, category_index, fit_categories, index_of, one_hot
 from keelson.operators.forest import feature_importances, predict, train_forest, tree_shapes
 from keelson.operators.profile import column_modes
@@ -99,10 +99,14 @@ class SurvivalEncoding:
 
 
 def current_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(train, test) current passengers, split by the hash of passenger_id."""
+    """(train, test) current passengers, split by the hash of passenger_id.
+
+    The current passengers are materialized once: fitting reads the training
+    rows several times and scoring reads the test rows again.
+    """
     cur = current_passengers(spark, tables_dir, ["survived", *NUMERIC, *CATEGORICAL])
-    flag = is_test(F.col("passenger_id"), SPLIT_SEED, TEST_FRACTION)
-    return cur.where(~flag), cur.where(flag)
+    cur = materialize(cur.withColumn("_test", is_test(F.col("passenger_id"), SPLIT_SEED, TEST_FRACTION)))
+    return cur.where(~F.col("_test")).drop("_test"), cur.where(F.col("_test")).drop("_test")
 
 
 def fit_encoding(train: DataFrame) -> SurvivalEncoding:
