@@ -23,6 +23,7 @@ from keelson.context import job_dir, shared_root
 from keelson.operators.clustering import Centers, assign, assign_sets, cluster_summary, fit_kmeans, grid_bins
 from keelson.operators.profile import column_profile
 from keelson.operators.scaling import FeatureStats, fit_scaler, scaler_stats, unscale, z_score
+from keelson.operators.workflows import segmentation_workflow
 from keelson.plans.tables import SHOPPER_FEATURES, center_sets, read_table, shoppers, shoppers_used
 from keelson.sources.sink import ResultSink
 
@@ -337,3 +338,9 @@ def segmentation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "shopper_segmentation", tables_dir)
     write_segmentation(spark, tables_dir, out)
     return ResultSink(spark, f"{out}/assignments").read().select("k", "shopper_id", "cluster")
+
+
+def shopper_segmentation_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The generic segmentation workflow on shoppers for k = 3 and 5: (k, shopper_id, cluster)."""
+    out = segmentation_workflow(shoppers(spark, tables_dir), "shopper_id", SHOPPER_FEATURES, SWEEP_KS)
+    return out["assignments"]

@@ -11,29 +11,25 @@ of sex and then of port (missing port takes the training mode), categories
 ordered by falling training count with ties by code point; an unseen
 category gives all zeros.
 
-The fitted encoding is written as an MLlib ``SQLTransformer`` whose
-statement holds the fill values and category tests as literals, followed by
-a ``VectorAssembler`` and the forest - one ``PipelineModel`` that can be
-saved, loaded by another job (for example a streaming scorer) and applied
-as a projection.
+The fitted encoding and the forest form one MLlib ``PipelineModel``
+(``keelson.operators.workflows``) that is saved with the job's outputs and
+loaded by other jobs, for example the streaming scorer.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.context import job_dir, materialize
 from keelson.operators.features import assemble_vector, category_index, fit_categories, index_of, one_hot
-from keelson.operators.forest import feature_importances, predict, train_forest, tree_shapes
+from keelson.operators.forest import feature_importances, tree_shapes
 from keelson.operators.profile import column_modes
 from keelson.operators.quantiles import exact_lower_quantile_values
 from keelson.operators.split import is_test, split_label
+from keelson.operators.workflows import FittedEncoding, Roles, classification_workflow, fit_classifier, fit_encoding, score
 from keelson.plans.model_quality import write_model_results
 from keelson.plans.tables import current_passengers, passengers
 from keelson.sources.sink import ResultSink
@@ -46,56 +42,14 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_number(value: float | None) -> str:
-    return "CAST(NULL AS DOUBLE)" if value is None else repr(float(value))
-
-
-@dataclass(frozen=True)
-class SurvivalEncoding:
-    """Fill values and category lists learned from training passengers."""
-
-    medians: dict
-    embarked_mode: str | None
-    categories: dict
-
-    def slot_names(self) -> list[str]:
-        names = list(NUMERIC)
-        names += [f"sex={v}" for v in self.categories["sex"]]
-        names += [f"embarked={v}" for v in self.categories["embarked"]]
-        return names
-
-    def statement(self) -> str:
-        """A SELECT over ``__THIS__`` adding one double column ``_f<i>`` per slot."""
-        exprs = []
-        for c in NUMERIC:
-            if c in FILLED_NUMERIC:
-                fill = _sql_number(self.medians.get(c))
-                exprs.append(f"CASE WHEN `{c}` IS NULL OR isnan(`{c}`) THEN {fill} ELSE CAST(`{c}` AS DOUBLE) END")
-            else:
-                exprs.append(f"CAST(`{c}` AS DOUBLE)")
-        port = "`embarked`" if self.embarked_mode is None else f"coalesce(`embarked`, {_sql_text(self.embarked_mode)})"
-        for v in self.categories["sex"]:
-            exprs.append(f"CASE WHEN `sex` = {_sql_text(v)} THEN 1.0 ELSE 0.0 END")
-        for v in self.categories["embarked"]:
-            exprs.append(f"CASE WHEN {port} = {_sql_text(v)} THEN 1.0 ELSE 0.0 END")
-        cols = ", ".join(f"{e} AS `_f{i}`" for i, e in enumerate(exprs))
-        return f"SELECT *, {cols} FROM __THIS__"
-
-    def encoder(self) -> SQLTransformer:
-        return SQLTransformer(statement=self.statement())
-
-    def width(self) -> int:
-        return len(NUMERIC) + len(self.categories["sex"]) + len(self.categories["embarked"])
-
-    def feature_array(self, df: DataFrame, output: str = "features") -> DataFrame:
-        """Add the encoded slots as one array<double> column."""
-        slots = [F.col(f"_f{i}") for i in range(self.width())]
-        encoded = self.encoder().transform(df)
-        return encoded.withColumn(output, F.array(*slots)).drop(*[f"_f{i}" for i in range(self.width())])
+ROLES = Roles(
+    key="passenger_id",
+    label="survived",
+    numeric=NUMERIC,
+    categorical=CATEGORICAL,
+    median_filled=FILLED_NUMERIC,
+    mode_filled=["embarked"],
+)
 
 
 def current_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -109,36 +63,14 @@ def current_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return cur.where(~F.col("_test")).drop("_test"), cur.where(F.col("_test")).drop("_test")
 
 
-def fit_encoding(train: DataFrame) -> SurvivalEncoding:
-    """Learn fill values and category lists from training rows."""
-    medians = exact_lower_quantile_values(train, FILLED_NUMERIC, 0.5)
-    mode_rows = column_modes(train, ["embarked"]).collect()
-    mode = mode_rows[0]["mode"] if mode_rows else None
-    filled = train.withColumn("embarked", F.coalesce(F.col("embarked"), F.lit(mode))) if mode is not None else train
-    sex = fit_categories(train, ["sex"])["sex"]
-    port = fit_categories(filled, ["embarked"])["embarked"]
-    return SurvivalEncoding(medians, mode, {"sex": sex, "embarked": port})
-
-
-def fit_survival_model(train: DataFrame) -> tuple[SurvivalEncoding, PipelineModel]:
-    """Fit the encoding and the forest on training rows; returns both as one pipeline model."""
-    encoding = fit_encoding(train)
-    missing = [c for c in FILLED_NUMERIC if encoding.medians.get(c) is None]
-    if missing:
-        raise ValueError(f"no known training values to fill: {', '.join(missing)}")
-    encoder = encoding.encoder()
-    assembler = VectorAssembler(inputCols=[f"_f{i}" for i in range(encoding.width())], outputCol="features")
-    encoded = assembler.transform(encoder.transform(train))
-    forest = train_forest(encoded, "features", "survived", **FOREST)
-    return encoding, PipelineModel(stages=[encoder, assembler, forest])
+def fit_survival_encoding(train: DataFrame) -> FittedEncoding:
+    """Learn fill values and category lists from training passengers."""
+    return fit_encoding(train, ROLES)
 
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Add prob_0, prob_1 and prediction with a fitted survival pipeline."""
-    encoder, assembler, forest = model.stages
-    encoded = assembler.transform(encoder.transform(df))
-    scored = predict(forest, encoded, "features")
-    return scored.drop("features", *[c for c in scored.columns if c.startswith("_f")])
+def fit_survival_model(train: DataFrame) -> tuple[FittedEncoding, PipelineModel]:
+    """Fit the encoding and the forest on training passengers; one pipeline model holds both."""
+    return fit_classifier(train, ROLES, **FOREST)
 
 
 # ---- jobs -------------------------------------------------------------------------------
@@ -252,14 +184,14 @@ WHERE pclass IS NOT NULL AND age IS NOT NULL AND NOT isnan(age) AND sibsp IS NOT
 def held_out_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(passenger_id, features) for test passengers, encoded with values fitted on training passengers."""
     train, test = current_split(spark, tables_dir)
-    encoding = fit_encoding(train)
+    encoding = fit_survival_encoding(train)
     return encoding.feature_array(test).select("passenger_id", "features")
 
 
 def feature_slot_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(slot, feature): the name of every slot of the passenger feature vector."""
     train, _ = current_split(spark, tables_dir)
-    names = fit_encoding(train).slot_names()
+    names = fit_survival_encoding(train).slot_names()
     return spark.createDataFrame(list(enumerate(names)), "slot int, feature string")
 
 
@@ -326,3 +258,13 @@ def survival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def survival_model_dir(spark: SparkSession, tables_dir: str) -> str:
     """Where the survival job saves its pipeline model for later scoring jobs."""
     return f"{job_dir(spark, 'passenger_survival', tables_dir)}/model"
+
+
+def passenger_classification_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The generic classification workflow on current passengers: held-out predictions.
+
+    (passenger_id, label, prob_0, prob_1, prediction); the workflow also
+    returns metrics, confusion counts and importances.
+    """
+    cur = current_passengers(spark, tables_dir, ["survived", *NUMERIC, *CATEGORICAL])
+    return classification_workflow(cur, ROLES, seed=SPLIT_SEED, test_fraction=TEST_FRACTION)["predictions"]
