@@ -215,7 +215,7 @@ def age_fare_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def numeric_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact lower median and value count of each numeric column over current passengers."""
     cur = materialize(current_passengers(spark, tables_dir, NUMERIC_COLUMNS))
-    return exact_lower_quantiles(cur, NUMERIC_COLUMNS, 0.5)
+    return exact_lower_quantiles(cur, NUMERIC_COLUMNS, 0.5).withColumnRenamed("value", "median")
 
 
 NUMERIC_MEDIANS_SQL = """
