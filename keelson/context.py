@@ -2,8 +2,9 @@
 
 Jobs that must survive lost executors or restarts write to the shared
 folder the cluster names in ``spark.checkpoint.dir``.  The setting is read
-from the session; only when a session has none (a local run or a test) is
-a private folder created and registered, so that checkpoint() works too.
+from the session.  A local session without it (a laptop run or a test)
+gets a private temporary folder; a cluster session without it is an
+error, since a driver-local folder is invisible to executors.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage; jobs write tables and stream progress there"
+            )
         root = tempfile.mkdtemp(prefix="keelson-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
+        log.warning("spark.checkpoint.dir is unset; using local folder %s for this local session", root)
         spark.conf.set(_CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
@@ -48,17 +53,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_for_cpu(df):
-    """Round-robin the rows over the cluster's cores when the input has fewer partitions than cores.
+def spread_for_cpu(df, order_by=None):
+    """Spread the rows over the cluster's cores when the input has fewer partitions than cores.
 
     CPU-heavy per-row work (regex parsing) on an input of a few large
-    files would otherwise run in a few tasks.  Inputs that already have
-    enough partitions - any large table - are returned unchanged, so they
-    are never shuffled for this.
+    files would otherwise run in a few tasks.  With ``order_by`` the rows are
+    range-partitioned on those columns, so each task holds a contiguous
+    range (and a hot key still splits across tasks when the columns end in
+    a unique one); without it they are dealt round-robin.  Inputs that
+    already have enough partitions - any large table - are returned
+    unchanged, so they are never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
+    if order_by:
+        return df.repartitionByRange(cores, *order_by)
     return df.repartition(cores)
 
 

@@ -107,3 +107,15 @@ def test_survival_job_outputs(spark, small_dir):
     n_test = V.current_split(spark, small_dir)[1].count()
     assert out.count() == n_test == out.select("passenger_id").distinct().count()
     assert out.columns == ["passenger_id", "survived", "probability", "prediction"]
+
+
+def test_split_is_layout_independent(spark, odd_dir):
+    a = {r[0]: r[1] for r in V.passenger_split(spark, odd_dir).collect()}
+    from keelson.operators.split import split_label
+    from pyspark.sql import functions as F
+
+    ids = spark.read.parquet(f"{odd_dir}/passengers.parquet").select("passenger_id").repartition(13).distinct()
+    b = {r[0]: r[1] for r in ids.withColumn("split", split_label(F.col("passenger_id"))).coalesce(1).collect()}
+    assert a == b
+    share = sum(v == "test" for v in a.values()) / len(a)
+    assert 0.18 < share < 0.22
