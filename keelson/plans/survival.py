@@ -29,7 +29,15 @@ from keelson.operators.forest import feature_importances, tree_shapes
 from keelson.operators.profile import column_modes
 from keelson.operators.quantiles import exact_lower_quantile_values
 from keelson.operators.split import is_test, split_label
-from keelson.operators.workflows import FittedEncoding, Roles, classification_workflow, fit_classifier, fit_encoding, score
+from keelson.operators.workflows import (
+    FittedEncoding,
+    Roles,
+    classification_workflow,
+    fit_classifier,
+    fit_encoding,
+    fit_feature_pipeline,
+    score,
+)
 from keelson.plans.model_quality import write_model_results
 from keelson.plans.tables import current_passengers, passengers
 from keelson.sources.sink import ResultSink
@@ -268,3 +276,17 @@ def passenger_classification_workflow(spark: SparkSession, tables_dir: str) -> D
     """
     cur = current_passengers(spark, tables_dir, ["survived", *NUMERIC, *CATEGORICAL])
     return classification_workflow(cur, ROLES, seed=SPLIT_SEED, test_fraction=TEST_FRACTION)["predictions"]
+
+
+def saved_pipeline_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the feature pipeline on training passengers, save it, load it back and encode the test passengers.
+
+    (passenger_id, features): the same slots as the fitted feature vectors,
+    produced by the pipeline as another job would load it.
+    """
+    train, test = current_split(spark, tables_dir)
+    _, pipeline = fit_feature_pipeline(train, ROLES)
+    folder = f"{job_dir(spark, 'passenger_feature_pipeline', tables_dir)}/pipeline"
+    pipeline.write().overwrite().save(folder)
+    encoded = PipelineModel.load(folder).transform(test)
+    return encoded.select("passenger_id", vector_to_array("features").alias("features"))

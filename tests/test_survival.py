@@ -119,3 +119,18 @@ def test_split_is_layout_independent(spark, odd_dir):
     assert a == b
     share = sum(v == "test" for v in a.values()) / len(a)
     assert 0.18 < share < 0.22
+
+
+def test_saved_pipeline_matches_fitted_vectors(spark, odd_dir):
+    a = {r[0]: tuple(r[1]) for r in rows_of_spark(V.saved_pipeline_features(spark, odd_dir))}
+    b = {r[0]: tuple(r[1]) for r in rows_of_spark(V.held_out_feature_vectors(spark, odd_dir))}
+    assert a == b and a
+
+
+def test_random_split_fallback(spark):
+    from keelson.operators.split import random_split
+
+    df = spark.range(0, 2000)
+    train, test = random_split(df, 0.2, seed=42)
+    a, b = {r[0] for r in train.collect()}, {r[0] for r in test.collect()}
+    assert not (a & b) and len(a | b) == 2000 and 300 < len(b) < 500
