@@ -9,7 +9,8 @@ task.  A first pass brackets the answer with two approximate quantiles, a
 little below and above the target rank; the exact answer provably lies
 between them.  A second pass counts the values below the bracket and ranks
 only the values inside it, whose number is about ``4 / accuracy`` of the
-rows.  NaN and null are never values.
+rows; the accuracy grows with the row count so that this stays bounded.
+NaN and null are never values.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from keelson.functions.columns import col, known_value
 
 DEFAULT_ACCURACY = 10_000
+# Most rows whose values the exact selection ranks in its second pass, per column.
+MAX_BRACKET_ROWS = 1_000_000
 
 
 def _known(df: DataFrame, name: str):
@@ -92,15 +95,24 @@ def _target_rank(p: float, n: int) -> int:
     return max(1, math.ceil(Fraction(p).limit_denominator(10**9) * n))
 
 
+def bracket_accuracy(n_rows: int, max_rows: int = MAX_BRACKET_ROWS) -> int:
+    """Sketch accuracy that keeps the bracket (about 4 / accuracy of the rows) under ``max_rows``."""
+    return int(min(max(DEFAULT_ACCURACY, math.ceil(4 * n_rows / max_rows)), 10**8))
+
+
 def exact_lower_quantiles(
-    df: DataFrame, columns: Sequence[str], p: float = 0.5, accuracy: int = DEFAULT_ACCURACY
+    df: DataFrame, columns: Sequence[str], p: float = 0.5, accuracy: int | None = None
 ) -> DataFrame:
     """(column_name, n, value): the smallest value v with at least p x n known values at or below v.
 
     For p = 0.5 this is the lower median (2 for 1, 2, 3, 4).  A column
     without values gives n 0 and a null value.  Two aggregation passes; the
-    values ranked in the second pass are limited to the bracket.
+    values ranked in the second pass are limited to the bracket, which the
+    accuracy keeps under ``MAX_BRACKET_ROWS`` rows per column (by default the
+    accuracy is derived from the row count).
     """
+    if accuracy is None:
+        accuracy = bracket_accuracy(df.count())
     eps = 1.0 / accuracy
     lo_p, hi_p = max(0.0, p - 2 * eps), min(1.0, p + 2 * eps)
     aggs = []
