@@ -20,7 +20,7 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def col(name: str) -> Column:
-    """Reference a column by its exact name, even one holding dots or spaces."""
+    """Address a column by its exact name, even one holding dots or spaces."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 

@@ -2,7 +2,7 @@
 
 Category lists are fitted state like MLlib's StringIndexerModel: counted
 with a distributed aggregation, then only the distinct categories (checked
-against ``max_categories``) reach the driver.  Encoding is a projection with
+against ``max_categories``) reach the Spark driver.  Encoding is a projection with
 literal lookup maps, so it stays inside generated code.
 """
 

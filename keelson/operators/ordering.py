@@ -4,7 +4,7 @@
 without a partition would move all rows to a single task; instead the rows
 are range-partitioned and sorted by Spark's distributed sort, the sorted
 result is checkpointed so both passes see the same partitions, the rows per
-partition are counted (one small row per partition reaches the driver), and
+partition are counted (one small row per partition reaches the Spark driver), and
 each row's rank is its partition's offset plus its position inside the
 partition, both read from ``monotonically_increasing_id`` taken right after
 the sort.
