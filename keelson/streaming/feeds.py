@@ -21,6 +21,8 @@ Spark's state store inside the checkpoint.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +123,7 @@ def run_model_monitoring(stream: DataFrame, labels: DataFrame, out_dir: str) ->
     """Daily confusion counts per model from a streamed prediction log.
 
     Repeated log_ids are dropped with state; the labels are a static table
-    written once before the stream starts.  Each batch writes the updated
+    written once before the stream starts (see ``bucketed_labels``).  Each batch writes the updated
     running counts of the (model, day) groups it touched into its own folder;
     the table is the latest written value per group.
     """
@@ -150,12 +152,30 @@ def read_model_monitoring(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select("model_id", "day", "c.tp", "c.fp", "c.tn", "c.fn")
 
 
+def bucketed_labels(spark: SparkSession, labels: DataFrame, out_dir: str) -> DataFrame:
+    """Write the per-passenger labels once, bucketed on passenger_id, and return the table.
+
+    Each micro-batch joins with this table; bucketing lets Spark read it
+    already hash-partitioned, so only the batch's log rows are shuffled,
+    never the whole label table.  The files live in the job's folder.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "keelson_labels_" + hashlib.sha1(out_dir.encode("utf-8")).hexdigest()[:12]
+    (
+        labels.write.mode("overwrite")
+        .bucketBy(buckets, "passenger_id")
+        .sortBy("passenger_id")
+        .option("path", f"{out_dir}/labels")
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def streaming_model_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the prediction log and return each model's daily confusion counts."""
     out = job_dir(spark, "stream_model_monitoring", tables_dir)
-    labels_path = f"{out}/labels"
-    passenger_labels(spark, tables_dir).withColumnRenamed("survived", "label").write.mode("overwrite").parquet(labels_path)
-    run_model_monitoring(read_table_feed(spark, tables_dir, "prediction_log"), spark.read.parquet(labels_path), out)
+    labels = bucketed_labels(spark, passenger_labels(spark, tables_dir).withColumnRenamed("survived", "label"), out)
+    run_model_monitoring(read_table_feed(spark, tables_dir, "prediction_log"), labels, out)
     return read_model_monitoring(spark, out)
 
 

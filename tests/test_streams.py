@@ -112,3 +112,16 @@ def test_survival_scoring_covers_every_load(spark, small_dir):
     loads = spark.read.parquet(f"{small_dir}/passengers.parquet").select("passenger_id", "loaded_at").distinct()
     assert scored.count() == loads.count()
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_model_monitoring_query_with_bucketed_labels(spark, tables):
+    got = feeds.streaming_model_monitoring(spark, tables)
+    labelled = model_quality.labelled_log(spark, tables)
+    label, pred = F.col("label"), F.col("prediction")
+    want = labelled.groupBy("model_id", utc_date(F.col("scored_at")).alias("day")).agg(
+        F.count_if((label == 1) & (pred == 1.0)).alias("tp"),
+        F.count_if((label == 0) & (pred == 1.0)).alias("fp"),
+        F.count_if((label == 0) & (pred == 0.0)).alias("tn"),
+        F.count_if((label == 1) & (pred == 0.0)).alias("fn"),
+    )
+    _same(got, want)
