@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.context import job_dir, shared_root
+from keelson.context import job_dir, materialize
 from keelson.operators.clustering import Centers, assign, assign_sets, cluster_summary, fit_kmeans, grid_bins
 from keelson.operators.profile import column_profile
 from keelson.operators.scaling import FeatureStats, fit_scaler, scaler_stats, unscale, z_score
@@ -63,6 +63,12 @@ def _fit_stats(used: DataFrame) -> dict[str, FeatureStats]:
     return fit_scaler(used, SHOPPER_FEATURES)
 
 
+def _used_with_stats(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, FeatureStats]]:
+    """The de-duplicated shoppers, materialized once (fitting and applying both read them), and their stats."""
+    used = materialize(shoppers_used(spark, tables_dir))
+    return used, _fit_stats(used)
+
+
 def _scaled(used: DataFrame, stats: dict[str, FeatureStats]) -> DataFrame:
     return used.withColumns({z: z_score(F.col(f), stats[f]) for f, z in zip(SHOPPER_FEATURES, Z_COLUMNS)})
 
@@ -82,8 +88,8 @@ UNION ALL SELECT 'spending_score', count(*), avg(spending_score), stddev_samp(sp
 
 def shopper_z_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(shopper_id, z_age, z_income, z_score) for every shopper used."""
-    used = shoppers_used(spark, tables_dir)
-    return _scaled(used, _fit_stats(used)).select("shopper_id", *Z_COLUMNS)
+    used, stats = _used_with_stats(spark, tables_dir)
+    return _scaled(used, stats).select("shopper_id", *Z_COLUMNS)
 
 
 STANDARD_SCALE_SQL = "WITH {used} SELECT shopper_id, z_age, z_income, z_score FROM z".replace("{used}", SHOPPERS_USED_SQL)
@@ -108,9 +114,12 @@ FROM segment_centers, stats
 """.replace("{used}", SHOPPERS_USED_SQL)
 
 
-def _assigned_to_supplied(spark: SparkSession, tables_dir: str) -> DataFrame:
-    used = shoppers_used(spark, tables_dir)
-    scaled = _scaled(used, _fit_stats(used))
+def _assigned_to_supplied(spark: SparkSession, tables_dir: str, used: DataFrame | None = None) -> DataFrame:
+    if used is None:
+        used, stats = _used_with_stats(spark, tables_dir)
+    else:
+        stats = _fit_stats(used)
+    scaled = _scaled(used, stats)
     return assign_sets(scaled, Z_COLUMNS, center_sets(spark, tables_dir))
 
 
@@ -188,8 +197,8 @@ FROM m
 
 def supplied_density_grid(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """(center_set, cluster_id, x_bin, y_bin, n): shoppers per supplied segment on an income x score grid."""
-    assigned = _assigned_to_supplied(spark, tables_dir)
-    used = shoppers_used(spark, tables_dir)
+    used = materialize(shoppers_used(spark, tables_dir))
+    assigned = _assigned_to_supplied(spark, tables_dir, used)
     r = used.agg(
         F.min("annual_income_k").alias("x0"),
         F.max("annual_income_k").alias("x1"),
@@ -222,12 +231,10 @@ FROM assigned, mm GROUP BY ALL
 
 
 def _scaled_checkpoint(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, FeatureStats]]:
-    """The scaled shoppers, written once to the shared folder, and their scaling statistics."""
-    shared_root(spark)
-    used = shoppers_used(spark, tables_dir)
-    stats = _fit_stats(used)
-    scaled = _scaled(used, stats).select("shopper_id", *SHOPPER_FEATURES, *Z_COLUMNS).checkpoint(eager=True)
-    return scaled, stats
+    """The scaled shoppers over rows written once to the shared folder, and their scaling statistics."""
+    used, stats = _used_with_stats(spark, tables_dir)
+    # Scaling is a projection over the materialized rows; k-means re-reads it cheaply.
+    return _scaled(used, stats).select("shopper_id", *SHOPPER_FEATURES, *Z_COLUMNS), stats
 
 
 def _solution(scaled: DataFrame, k: int, seed: int = 42) -> tuple[Centers, DataFrame]:
