@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.context import job_dir
+from keelson.context import job_dir, materialize
 from keelson.operators.evaluation import confusion_counts, confusion_matrix, exact_auc, weighted_metrics
 from keelson.plans.tables import passenger_labels, read_table
 from keelson.sources.sink import ResultSink
@@ -141,7 +141,7 @@ GROUP BY 1, 2
 
 def metrics_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(model_id, metric, value): the five quality metrics of every model, in long form."""
-    labelled = labelled_log(spark, tables_dir)
+    labelled = materialize(labelled_log(spark, tables_dir).select("model_id", "label", "prediction", "score"))
     counts = confusion_counts(labelled, ["model_id"], "label", "prediction")
     wide = weighted_metrics(counts, ["model_id"]).join(exact_auc(labelled, ["model_id"], "label", "score"), "model_id", "left")
     return wide.select(
@@ -213,5 +213,6 @@ def model_results_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     A rerun overwrites the folder first, so it never holds two copies.
     """
     out = job_dir(spark, "model_results", tables_dir)
-    write_model_results(spark, labelled_log(spark, tables_dir), out)
+    labelled = materialize(labelled_log(spark, tables_dir).select("model_id", "label", "prediction", "score"))
+    write_model_results(spark, labelled, out)
     return ResultSink(spark, out).read()
