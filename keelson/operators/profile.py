@@ -18,7 +18,6 @@ from pyspark.sql.types import (
     NumericType,
     StringType,
     StructField,
-    StructType,
     TimestampNTZType,
     TimestampType,
 )

@@ -117,3 +117,22 @@ def test_describe_and_report_against_numpy(spark, odd_dir):
     sexes = [v for v in t["sex"] if v is not None]
     assert desc["sex"][1] is None and desc["sex"][5] == min(sexes)
     assert report["cabin"][3] == sum(v is None for v in t["cabin"])
+
+
+def test_shopper_report_and_reruns(spark, odd_dir):
+    from keelson.plans import shoppers as S
+
+    t = _table(odd_dir, "shoppers").to_pydict()
+    S.shopper_eda(spark, odd_dir)
+    report = {r[1]: r for r in rows_of_spark(S.shopper_eda(spark, odd_dir))}
+    assert list(report) == list(t) or sorted(report) == sorted(t)
+    assert [report[c][0] for c in t] == list(range(1, len(t) + 1))
+    genders = [g for g in t["gender"] if g is not None]
+    assert report["gender"][3] == len(genders) and report["gender"][4] is None
+    assert report["gender"][6] == min(genders) and report["gender"][7] == max(genders)
+    ages = np.array([a for a in t["age"] if a is not None], dtype=float)
+    assert math.isclose(report["age"][4], ages.mean(), rel_tol=1e-6)
+    assert report["joined_at"][4] is None and report["joined_at"][3] == len(t["joined_at"])
+    # Two runs of the passenger report leave one row per column.
+    P.eda_report(spark, odd_dir)
+    assert P.eda_report(spark, odd_dir).count() == len(_table(odd_dir).column_names)

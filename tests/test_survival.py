@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pyarrow.parquet as pq
 import pytest
 
 from keelson.plans import survival as V
