@@ -310,9 +310,8 @@ def run_current_state(stream: DataFrame, out_dir: str) -> None:
 
 def read_current_state(spark: SparkSession, out_dir: str) -> DataFrame:
     upserts = spark.read.parquet(f"{out_dir}/upserts").drop("batch")
-    loads = upserts.groupBy("passenger_id").agg(F.sum("n_loads").cast("bigint").alias("n_loads"))
-    latest = latest_per_key(upserts.drop("n_loads"), "passenger_id", "loaded_at")
-    return latest.join(loads, "passenger_id")
+    # Latest row and total load count per passenger in one aggregation.
+    return latest_per_key(upserts, "passenger_id", "loaded_at", sum_columns=["n_loads"])
 
 
 def streaming_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
