@@ -50,6 +50,24 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
+# Version of each stream's stateful plan.  Checkpoints only restart a plan of
+# the same shape, so a job whose state layout changes gets a new version and
+# with it a fresh folder, instead of failing on the old checkpoint.
+STREAM_VERSIONS = {
+    "stream_null_counts": 1,
+    "stream_segment_assign": 1,
+    "stream_model_monitoring": 1,
+    "stream_boarding_counts": 2,
+    "stream_survival_scoring": 1,
+    "manifest_incremental_ingest": 1,
+    "passenger_current_state": 1,
+}
+
+
+def _stream_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    return job_dir(spark, f"{job}-v{STREAM_VERSIONS[job]}", tables_dir)
+
+
 # ---- running null counts --------------------------------------------------------------
 
 
@@ -80,7 +98,7 @@ def run_null_counts(stream: DataFrame, out_dir: str) -> None:
 
 def streaming_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the passenger feed and return the running null count of every column."""
-    out = job_dir(spark, "stream_null_counts", tables_dir)
+    out = _stream_dir(spark, "stream_null_counts", tables_dir)
     run_null_counts(read_table_feed(spark, tables_dir, "passengers"), out)
     return spark.read.parquet(f"{out}/table")
 
@@ -110,7 +128,7 @@ def run_segment_assign(
 
 def streaming_segment_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit scaling on the shoppers table, then assign the streamed shoppers to the supplied centers."""
-    out = job_dir(spark, "stream_segment_assign", tables_dir)
+    out = _stream_dir(spark, "stream_segment_assign", tables_dir)
     stats = fit_scaler(shoppers_used(spark, tables_dir), SHOPPER_FEATURES)
     run_segment_assign(read_table_feed(spark, tables_dir, "shoppers"), stats, center_sets(spark, tables_dir), out)
     return spark.read.parquet(f"{out}/table")
@@ -173,7 +191,7 @@ def bucketed_labels(spark: SparkSession, labels: DataFrame, out_dir: str) -> Dat
 
 def streaming_model_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the prediction log and return each model's daily confusion counts."""
-    out = job_dir(spark, "stream_model_monitoring", tables_dir)
+    out = _stream_dir(spark, "stream_model_monitoring", tables_dir)
     labels = bucketed_labels(spark, passenger_labels(spark, tables_dir).withColumnRenamed("survived", "label"), out)
     run_model_monitoring(read_table_feed(spark, tables_dir, "prediction_log"), labels, out)
     return read_model_monitoring(spark, out)
@@ -221,7 +239,7 @@ def read_boarding_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def streaming_boarding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the passenger feed and return passengers and survivors per boarding day and port."""
-    out = job_dir(spark, "stream_boarding_counts", tables_dir)
+    out = _stream_dir(spark, "stream_boarding_counts", tables_dir)
     run_boarding_counts(read_table_feed(spark, tables_dir, "passengers"), out)
     return read_boarding_counts(spark, out)
 
@@ -247,7 +265,7 @@ def streaming_survival_scoring(spark: SparkSession, tables_dir: str) -> DataFram
         _, model = fit_survival_model(train)
         model.write().overwrite().save(model_dir)
     model = PipelineModel.load(model_dir)
-    out = job_dir(spark, "stream_survival_scoring", tables_dir)
+    out = _stream_dir(spark, "stream_survival_scoring", tables_dir)
     run_survival_scoring(read_table_feed(spark, tables_dir, "passengers"), model, out)
     return spark.read.parquet(f"{out}/table")
 
@@ -285,7 +303,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def incremental_manifest_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the manifest lines, ingest them incrementally, and return every valid row written so far."""
-    out = job_dir(spark, "manifest_incremental_ingest", tables_dir)
+    out = _stream_dir(spark, "manifest_incremental_ingest", tables_dir)
     run_manifest_ingest(read_table_feed(spark, tables_dir, "manifest_lines"), out)
     return read_ingested(spark, out)
 
@@ -316,7 +334,7 @@ def read_current_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def streaming_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the passenger feed into the upserted current table and return it."""
-    out = job_dir(spark, "passenger_current_state", tables_dir)
+    out = _stream_dir(spark, "passenger_current_state", tables_dir)
     run_current_state(read_table_feed(spark, tables_dir, "passengers"), out)
     return read_current_state(spark, out)
 
