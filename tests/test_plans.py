@@ -45,3 +45,13 @@ def test_auc_windows_are_partitioned(spark, small_dir):
     text = _formatted(Q.model_roc_auc(spark, small_dir))
     for args in re.findall(r"\(\d+\) Window\n.*?Arguments: (.*?)\n", text, re.S):
         assert "model_id" in args
+
+
+def test_hot_voyage_is_combined_before_its_shuffle(spark, small_dir):
+    text = _formatted(Q.metrics_by_voyage(spark, small_dir))
+    exchange = re.search(r"Exchange\nInput \[.*?\]\nArguments: hashpartitioning\(model_id#\d+, voyage_id#\d+L?, \d+\)", text)
+    assert exchange, "no exchange on (model_id, voyage_id)"
+    # The aggregation feeding that exchange is the partial (map-side) one.
+    before = text[: exchange.start()]
+    last_agg = before.rfind("HashAggregate")
+    assert last_agg >= 0 and "partial_count" in before[last_agg:]
