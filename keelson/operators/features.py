@@ -46,16 +46,20 @@ def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_categories(df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Categories per column in index order (falling count, ties by code point)."""
-    counts = category_counts(df, columns)
-    sizes = {r["column_name"]: r["k"] for r in counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("k")).collect()}
-    too_many = {c: k for c, k in sizes.items() if k > max_categories}
-    if too_many:
-        raise ValueError(f"too many categories to encode: {too_many}")
-    rows = category_index(df, columns).collect()
+    """Categories per column in index order (falling count, ties by code point).
+
+    One job: the indexed categories are collected with at most
+    ``max_categories + 1`` per column, and a column reaching that bound is an
+    error rather than a silently cut list.
+    """
+    ranked = category_index(df, columns).where(F.col("category_index") <= float(max_categories))
+    rows = ranked.collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["category_index"])):
         out[r["column_name"]].append(r["category"])
+    too_many = [c for c, cats in out.items() if len(cats) > max_categories]
+    if too_many:
+        raise ValueError(f"more than {max_categories} categories to encode in: {', '.join(too_many)}")
     return out
 
 

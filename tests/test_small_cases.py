@@ -98,3 +98,12 @@ def test_rank_rows_is_gapless_across_partitions(spark):
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, 1001))
     assert [(-r["v"], r["id"]) for r in got] == want
+
+
+def test_category_bound_raises_instead_of_cutting(spark):
+    import pytest
+
+    df = spark.createDataFrame([("a",), ("b",), ("c",), ("c",)], "v string")
+    assert fit_categories(df, ["v"], max_categories=3) == {"v": ["c", "a", "b"]}
+    with pytest.raises(ValueError):
+        fit_categories(df, ["v"], max_categories=2)
