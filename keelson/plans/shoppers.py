@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.context import job_dir, materialize
-from keelson.operators.clustering import Centers, assign, assign_sets, cluster_summary, fit_kmeans, grid_bins
+from keelson.operators.clustering import (
+    Centers,
+    assign,
+    assign_sets,
+    cluster_summary,
+    fit_kmeans,
+    fit_kmeans_many,
+    grid_bins,
+)
 from keelson.operators.profile import column_profile
 from keelson.operators.scaling import FeatureStats, fit_scaler, scaler_stats, unscale, z_score
 from keelson.operators.workflows import segmentation_workflow
@@ -276,7 +284,8 @@ def kmeans_five_in_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _sweep(spark: SparkSession, tables_dir: str, ks=SWEEP_KS):
     scaled, stats = _scaled_checkpoint(spark, tables_dir)
-    solutions = {k: _solution(scaled, k) for k in ks}
+    fitted = fit_kmeans_many(scaled, Z_COLUMNS, ks, seed=42, max_iter=20)
+    solutions = {k: (c, assign(scaled, Z_COLUMNS, c, "cluster")) for k, c in fitted.items()}
     return scaled, stats, solutions
 
 
