@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.context import job_dir, materialize
+from keelson.functions.columns import utc_date
 from keelson.operators.clustering import (
     Centers,
     assign,
@@ -360,3 +361,27 @@ def shopper_segmentation_workflow(spark: SparkSession, tables_dir: str) -> DataF
     """The generic segmentation workflow on shoppers for k = 3 and 5: (k, shopper_id, cluster)."""
     out = segmentation_workflow(shoppers(spark, tables_dir), "shopper_id", SHOPPER_FEATURES, SWEEP_KS)
     return out["assignments"]
+
+
+def segment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(center_set, cluster_id, month, n, mean z per feature): supplied segments by shoppers' sign-up month.
+
+    Shows how the mix of each segment shifts as new shoppers join; scaling
+    and assignment are the same as for the supplied-center assignment.
+    """
+    used = materialize(shoppers_used(spark, tables_dir, extra=["joined_at"]))
+    assigned = _assigned_to_supplied(spark, tables_dir, used)
+    month = F.trunc(utc_date(F.col("joined_at")), "month").alias("month")
+    return assigned.groupBy("center_set", "cluster_id", month).agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(z).alias(f"mean_{z}") for z in Z_COLUMNS]
+    )
+
+
+SEGMENT_DRIFT_SQL = """
+WITH {used},
+joined AS (SELECT DISTINCT shopper_id, joined_at FROM shoppers)
+SELECT a.center_set, a.cluster_id, CAST(date_trunc('month', timezone('UTC', j.joined_at)) AS DATE) AS month,
+       count(*) AS n, avg(a.z_age) AS mean_z_age, avg(a.z_income) AS mean_z_income, avg(a.z_score) AS mean_z_score
+FROM assigned a JOIN joined j USING (shopper_id)
+GROUP BY 1, 2, 3
+""".replace("{used}", SHOPPERS_USED_SQL)

@@ -19,6 +19,7 @@ CASES = [
     (S.supplied_profile, S.CLUSTER_PROFILE_SQL),
     (S.supplied_segment_labels, S.SEGMENT_LABELS_SQL),
     (S.supplied_density_grid, S.DENSITY_GRID_SQL),
+    (S.segment_drift, S.SEGMENT_DRIFT_SQL),
 ]
 
 
