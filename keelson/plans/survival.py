@@ -290,3 +290,19 @@ def saved_pipeline_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline.write().overwrite().save(folder)
     encoded = PipelineModel.load(folder).transform(test)
     return encoded.select("passenger_id", vector_to_array("features").alias("features"))
+
+
+def survival_job_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the survival job and return its written report as one long table.
+
+    (section, name, value): section 'metrics' (accuracy, weighted precision,
+    recall, F1, ROC AUC of the held-out predictions), 'confusion'
+    (actual_a_pred_p counts) and 'importance' (one row per named feature slot).
+    """
+    out = job_dir(spark, "passenger_survival_report", tables_dir)
+    write_survival_run(spark, tables_dir, out)
+    results = ResultSink(spark, f"{out}/results").read().select("section", "name", "value")
+    importances = ResultSink(spark, f"{out}/importances").read().select(
+        F.lit("importance").alias("section"), F.col("feature").alias("name"), F.col("importance").alias("value")
+    )
+    return results.unionByName(importances)

@@ -133,3 +133,23 @@ def test_random_split_fallback(spark):
     train, test = random_split(df, 0.2, seed=42)
     a, b = {r[0] for r in train.collect()}, {r[0] for r in test.collect()}
     assert not (a & b) and len(a | b) == 2000 and 300 < len(b) < 500
+
+
+def test_survival_report_agrees_with_its_predictions(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from keelson.context import job_dir
+    from keelson.operators.evaluation import confusion_counts, exact_auc, weighted_metrics
+    from keelson.sources.sink import ResultSink
+
+    report = {(s, n): v for s, n, v in rows_of_spark(V.survival_job_report(spark, small_dir))}
+    preds = ResultSink(spark, f"{job_dir(spark, 'passenger_survival_report', small_dir)}/predictions").read()
+    scored = preds.select(F.lit("m").alias("g"), F.col("survived").alias("label"), "prediction", "probability")
+    (m,) = weighted_metrics(confusion_counts(scored, ["g"], "label", "prediction"), ["g"]).collect()
+    (auc,) = exact_auc(scored, ["g"], "label", "probability").collect()
+    for name in ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1"):
+        assert math.isclose(report[("metrics", name)], m[name], abs_tol=1e-6)
+    assert math.isclose(report[("metrics", "roc_auc")], auc["roc_auc"], abs_tol=1e-6)
+    n = preds.count()
+    assert sum(v for (s, _), v in report.items() if s == "confusion") == n
+    assert math.isclose(sum(v for (s, _), v in report.items() if s == "importance"), 1.0, abs_tol=1e-4)
