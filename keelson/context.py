@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -73,11 +74,15 @@ def spread_for_cpu(df, order_by=None):
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` once as Parquet under the shared folder and return a DataFrame reading it.
 
     For inputs that several actions read (fitting, then applying): the
-    upstream shuffles run once, and the lineage is cut, so a lost executor
-    re-reads the checkpoint instead of recomputing from the source.
+    upstream shuffles run once, later reads fetch only the columns they use,
+    and a lost executor re-reads the table instead of recomputing from the
+    source.  The tables of one application share a folder named by its id,
+    which may be deleted when the application has ended.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/keelson/tables/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
