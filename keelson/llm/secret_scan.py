@@ -109,7 +109,7 @@ def failing_p_values(docs: DataFrame, text: str = "text", rate: float = FALSE_DI
     counted in bins of a tenth of a decade, so a few hundred counts reach the
     driver, however large the corpus.
     """
-    strings = _found(docs.select(text), text).select(F.inline("_random")).where("p is not null")
+    strings = _found(docs.select(text), text).select(F.inline_outer("_random")).where("p is not null")
     step = F.least(F.floor(-10 * F.log10(F.greatest("p", F.lit(1e-6)))), F.lit(_BINS)).cast("int")
     bins: dict[tuple[str, int], dict[int, int]] = {}
     for encoding, band, at, n in strings.groupBy("encoding", "band", step.alias("at")).count().collect():
