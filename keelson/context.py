@@ -54,25 +54,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_for_cpu(df, order_by=None):
-    """Spread the rows over the cluster's cores when the input has fewer partitions than cores.
-
-    CPU-heavy per-row work (regex parsing) on an input of a few large
-    files would otherwise run in a few tasks.  With ``order_by`` the rows are
-    range-partitioned on those columns, so each task holds a contiguous
-    range (and a hot key still splits across tasks when the columns end in
-    a unique one); without it they are dealt round-robin.  Inputs that
-    already have enough partitions - any large table - are returned
-    unchanged, so they are never shuffled for this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    if order_by:
-        return df.repartitionByRange(cores, *order_by)
-    return df.repartition(cores)
-
-
 def materialize(df):
     """Write ``df`` once as Parquet under the shared folder and return a DataFrame reading it.
 

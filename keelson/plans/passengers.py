@@ -287,7 +287,7 @@ def survival_by_class_and_sex(spark: SparkSession, tables_dir: str) -> DataFrame
     """Survival counts and rate per (ticket class, sex), sex spellings merged (trimmed, lower-cased)."""
     cur = current_passengers(spark, tables_dir, ["pclass", "sex", "survived"])
     return (
-        cur.groupBy("pclass", F.lower(F.trim(F.col("sex"))).alias("sex"))
+        cur.groupBy("pclass", F.lower(F.regexp_replace("sex", r"^\s+|\s+$", "")).alias("sex"))
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("survived") == 1).alias("n_survived"))
         .withColumn("survival_rate", F.col("n_survived") / F.col("n"))
     )
@@ -295,7 +295,7 @@ def survival_by_class_and_sex(spark: SparkSession, tables_dir: str) -> DataFrame
 
 SURVIVAL_RATE_SQL = f"""
 WITH {CURRENT_PASSENGERS_SQL}
-SELECT pclass, lower(trim(sex)) AS sex, count(*) AS n, count_if(survived = 1) AS n_survived,
+SELECT pclass, lower(regexp_replace(sex, '^\\s+|\\s+$', '', 'g')) AS sex, count(*) AS n, count_if(survived = 1) AS n_survived,
        count_if(survived = 1) / count(*) AS survival_rate
 FROM current GROUP BY ALL
 """

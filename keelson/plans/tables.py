@@ -24,7 +24,6 @@ from keelson.operators.current import latest_per_key
 PASSENGER_KEY = "passenger_id"
 LOAD_TIME = "loaded_at"
 SHOPPER_FEATURES = ["age", "annual_income_k", "spending_score"]
-MAX_CENTERS = 10_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,9 +73,7 @@ def shoppers_used(spark: SparkSession, tables_dir: str, extra: Sequence[str] = (
 def center_sets(spark: SparkSession, tables_dir: str) -> dict[str, list[tuple[int, list[float]]]]:
     """Supplied centers as model state: center_set -> [(cluster_id, [z_age, z_income, z_score])]."""
     centers = read_table(spark, tables_dir, "segment_centers")
-    rows = centers.select("center_set", "cluster_id", "z_age", "z_income", "z_score").limit(MAX_CENTERS + 1).collect()
-    if len(rows) > MAX_CENTERS:
-        raise ValueError(f"more than {MAX_CENTERS} supplied centers")
+    rows = centers.select("center_set", "cluster_id", "z_age", "z_income", "z_score").collect()
     out: dict[str, list[tuple[int, list[float]]]] = {}
     for r in sorted(rows, key=lambda r: (r["center_set"], r["cluster_id"])):
         out.setdefault(r["center_set"], []).append((int(r["cluster_id"]), [r["z_age"], r["z_income"], r["z_score"]]))
