@@ -44,7 +44,9 @@ class ToxicityModel:
 def fit_positive_unlabelled(
     positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, words: int = 256, steps: int = 400
 ) -> ToxicityModel:
-    """Fit word weights by gradient descent on the non-negative risk.
+    """Fit word weights by gradient descent on the non-negative risk with the sigmoid loss.
+
+    That loss is bounded, so a prior that is a little off moves scores little.
 
     ``words`` hashed words that are most over-represented in the positive
     texts serve as features.  Without positive texts every score is 0.
@@ -67,14 +69,16 @@ def fit_positive_unlabelled(
         return rows
 
     p, u = matrix(positive), matrix(unlabelled)
-    w = np.zeros(words + 1)
+    # From zero the bounded loss may settle where nothing is toxic; the words' log-odds start it on the right side.
+    telling = (rate_p - rate_u)[chosen] > 4 * spread[chosen]
+    odds = np.log((rate_p[chosen] + 1e-4) / (rate_u[chosen] + 1e-4))
+    w = np.append(np.where(telling, 3 * odds, 0.0), -3.0)
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        margin_p, margin_u = p @ w.astype(np.float32), u @ w.astype(np.float32)
-        score_p, score_u = 1 / (1 + np.exp(-margin_p)), 1 / (1 + np.exp(-margin_u))
-        as_clean = np.logaddexp(0, margin_u).mean() - prior * np.logaddexp(0, margin_p).mean()
-        clean = score_u @ u / len(u) - prior * (score_p @ p) / len(p)
-        gradient = clean - prior * ((1 - score_p) @ p) / len(p) if as_clean >= 0 else -clean
+        score_p, score_u = (1 / (1 + np.exp(-rows @ w.astype(np.float32))) for rows in (p, u))
+        pull_p, pull_u = (score_p * (1 - score_p)) @ p / len(p), (score_u * (1 - score_u)) @ u / len(u)
+        clean = pull_u - prior * pull_p
+        gradient = clean - prior * pull_p if score_u.mean() >= prior * score_p.mean() else -clean
         gradient[:words] += 1e-4 * w[:words]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         w -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
