@@ -126,9 +126,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, key: str = "d
         if keys:
             yield row()
 
-    encoded = docs.select(F.col(key).cast("long").alias("key"), encode(text).alias("ids"))
-    ordered = encoded.repartitionByRange("key").sortWithinPartitions("key")
-    ordered.mapInPandas(rows, _ROW).write.option("compression", "none").parquet(path)
+    # Dealing into ranges samples its input first; were the ids made before it, every text would be encoded twice.
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    ordered = texts.repartitionByRange("key").sortWithinPartitions("key")
+    ordered.select("key", encode("text").alias("ids")).mapInPandas(rows, _ROW).write.option("compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
