@@ -13,6 +13,8 @@ atomic commits and works on any store that Spark can write to.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,6 +32,11 @@ BLOCK = 16_384
 ROW_IDS = 262_144
 END_ID = 1
 _KNOWN_WORDS = 400_000
+_PLAIN = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
+_RUNS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+# Byte-level vocabularies write a byte as its Latin-1 character if that is visible, and else as the next one from 256 on.
+_UNSEEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_VISIBLE = {b: 256 + i for i, b in enumerate(_UNSEEN)}
 _ROW = "shard int, row_start long, n_ids long, keys array<long>, sizes array<long>, plane_sizes array<int>, planes binary"
 
 
@@ -63,8 +70,11 @@ def unpack(plane_sizes: list[int], planes: bytes, n_ids: int) -> np.ndarray:
 class WordEncoder:
     """Ids of whole texts from a vocabulary in which no token crosses white space.
 
-    Words repeat, so each distinct one is encoded once and kept, up to a
-    fixed number; then the store starts anew.
+    Words repeat, so each distinct one is encoded once and kept.  When the
+    store is full a new one begins; words still in use move over from the old.
+    A new word of Western letters, digits and ASCII signs is cut into runs of
+    each and goes straight to the vocabulary's merges; any other word, and any
+    with an apostrophe or a special token, takes the library's full path.
     """
 
     def __init__(self, vocabulary: str):
@@ -74,17 +84,38 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.merges = self.tokenizer.model
+        self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self.known})
+        distinct = set(words)
+        new = distinct.difference(self.known)
         if len(self.known) + len(new) > _KNOWN_WORDS:
-            self.known, new = {}, list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.older, self.known, new = self.known, {"": b""}, distinct - {""}
+        others = []
+        for word in new:
+            if word in self.older:
+                self.known[word] = self.older[word]
+            elif _PLAIN.fullmatch(word) and "<|" not in word:
+                self.known[word] = b"".join(map(self._run, _RUNS.findall(word.lower())))
+            else:
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = _packed(found.ids)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _run(self, run: str) -> bytes:
+        if run in self.known:
+            return self.known[run]
+        written = run if run.isascii() else run.encode().decode("latin-1").translate(_VISIBLE)
+        return _packed([token.id for token in self.merges.tokenize(written)])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 @lru_cache(maxsize=2)
 def word_encoder(vocabulary: str) -> WordEncoder:
