@@ -1,21 +1,21 @@
 """Categorical encodings and feature vectors.
 
-Category lists are fitted state like MLlib's StringIndexerModel: counted
-with a distributed aggregation, then only the distinct categories (checked
-against ``max_categories``) reach the Spark driver.  Encoding is a projection with
-literal lookup maps, so it stays inside generated code.
+Categories are counted with a distributed aggregation and ordered by falling
+count.  As a table they are ranked by a range sort, so no task holds a whole
+column's categories; as the fitted state of a model they form a list, as in
+MLlib's StringIndexerModel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.context import materialize
 from keelson.functions.columns import col
-
-MAX_CATEGORIES = 10_000
+from keelson.operators.ordering import rank_rows
 
 
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,42 +37,24 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, category, n, category_index): index 0.0 for the most frequent category.
 
-    Ties go to the smaller value by code point.  The window runs over the
-    distinct categories of one column, never over rows.
+    Ties go to the smaller value by code point.  All columns are ranked
+    together; a column's own indexes start at its first rank.
     """
-    counts = category_counts(df, columns)
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("category").asc())
-    return counts.withColumn("category_index", (F.row_number().over(w) - 1).cast("double"))
-
+    order = [F.col("column_name"), F.col("n").desc(), F.col("category")]
+    ranked = materialize(rank_rows(category_counts(df, columns), order, "_rank"))
+    firsts = ranked.groupBy("column_name").agg(F.min("_rank").alias("_first"))
+    placed = ranked.join(F.broadcast(firsts), "column_name")
+    return placed.withColumn("category_index", (F.col("_rank") - F.col("_first")).cast("double")).drop("_rank", "_first")
 
-def fit_categories(df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Categories per column in index order (falling count, ties by code point).
 
-    One job: the indexed categories are collected with at most
-    ``max_categories + 1`` per column, and a column reaching that bound is an
-    error rather than a silently cut list.
-    """
-    ranked = category_index(df, columns).where(F.col("category_index") <= float(max_categories))
-    rows = ranked.collect()
+def fit_categories(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Categories per column in index order (falling count, ties by code point), as a model keeps them."""
     out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["category_index"])):
+    for r in sorted(category_counts(df, columns).collect(), key=lambda r: (-r["n"], r["category"])):
         out[r["column_name"]].append(r["category"])
-    too_many = [c for c, cats in out.items() if len(cats) > max_categories]
-    if too_many:
-        raise ValueError(f"more than {max_categories} categories to encode in: {', '.join(too_many)}")
     return out
 
 
-def index_of(value: Column, categories: Sequence[str]) -> Column:
-    """Index (double) of the value in the category list; null for null or unseen values."""
-    if not categories:
-        return F.lit(None).cast("double")
-    pairs = []
-    for i, cat in enumerate(categories):
-        pairs += [F.lit(cat), F.lit(float(i))]
-    return F.try_element_at(F.create_map(*pairs), value.cast("string"))
-
-
 def one_hot(index: Column, n_slots: int) -> Column:
     """array<double> with 1.0 at ``index`` among ``n_slots`` slots, zeros elsewhere or when unseen."""
     if n_slots <= 0:
@@ -83,29 +65,8 @@ def one_hot(index: Column, n_slots: int) -> Column:
     )
 
 
-def numeric_array(columns: Sequence[str]) -> Column:
-    """The columns as one array<double>, in order."""
-    return F.array(*[col(c).cast("double") for c in columns])
-
-
 def assemble_vector(df: DataFrame, columns: Sequence[str], output: str = "features", handle_invalid: str = "error") -> DataFrame:
     """MLlib ``VectorAssembler`` over numeric columns; ``handle_invalid='skip'`` drops rows with null or NaN."""
     from pyspark.ml.feature import VectorAssembler
 
     return VectorAssembler(inputCols=list(columns), outputCol=output, handleInvalid=handle_invalid).transform(df)
-
-
-def encoded_features(numeric: Sequence[str], categorical: Mapping[str, Sequence[str]]) -> Column:
-    """array<double>: the numeric columns, then one full one-hot block per categorical column."""
-    parts = [numeric_array(numeric)]
-    for c, cats in categorical.items():
-        parts.append(one_hot(index_of(col(c), cats), len(cats)))
-    return F.concat(*parts)
-
-
-def slot_names(numeric: Sequence[str], categorical: Mapping[str, Sequence[str]]) -> list[str]:
-    """Name of every slot of ``encoded_features``: numeric names, then 'column=category'."""
-    names = list(numeric)
-    for c, cats in categorical.items():
-        names += [f"{c}={v}" for v in cats]
-    return names

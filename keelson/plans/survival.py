@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.context import job_dir, materialize
-from keelson.operators.features import assemble_vector, category_index, fit_categories, index_of, one_hot
+from keelson.operators.features import assemble_vector, category_index, one_hot
 from keelson.operators.forest import feature_importances, tree_shapes
 from keelson.operators.profile import column_modes
 from keelson.operators.quantiles import exact_lower_quantile_values
@@ -156,14 +156,11 @@ FROM counts
 def port_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(passenger_id, embarked, embarked_index, embarked_vec): index and drop-last one-hot of the port."""
     cur = current_passengers(spark, tables_dir, ["embarked"]).where(F.col("embarked").isNotNull())
-    cats = fit_categories(cur, ["embarked"])["embarked"]
-    idx = index_of(F.col("embarked"), cats)
-    return cur.select(
-        "passenger_id",
-        "embarked",
-        idx.alias("embarked_index"),
-        one_hot(idx, len(cats) - 1).alias("embarked_vec"),
+    ports = category_index(cur, ["embarked"]).select(
+        F.col("category").alias("embarked"), F.col("category_index").alias("embarked_index")
     )
+    slots = one_hot(F.col("embarked_index"), ports.count() - 1)
+    return cur.join(ports, "embarked").select("passenger_id", "embarked", "embarked_index", slots.alias("embarked_vec"))
 
 
 def numeric_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

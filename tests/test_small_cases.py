@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 
 from keelson.operators.evaluation import confusion_counts, confusion_matrix, exact_auc, weighted_metrics
-from keelson.operators.features import category_index, fit_categories, index_of, one_hot
+from keelson.operators.features import category_index, fit_categories, one_hot
 from keelson.operators.profile import column_modes, describe_stats, null_counts
 from keelson.operators.quantiles import exact_lower_quantiles
 from keelson.operators.scaling import fit_scaler, unscale, z_score
 from keelson.operators.ordering import rank_rows
+from keelson.operators.workflows import Roles, fit_feature_pipeline
 from pyspark.sql import functions as F
 
 
@@ -42,10 +43,9 @@ def test_index_and_one_hot(spark):
     assert fit_categories(df, ["v"]) == {"v": ["z", "b", "c"]}
     idx = {r["category"]: r["category_index"] for r in category_index(df, ["v"]).collect()}
     assert idx == {"z": 0.0, "b": 1.0, "c": 2.0}
-    cats = ["z", "b", "c"]
-    probe = spark.createDataFrame([("z",), ("b",), ("c",), ("q",)], "v string")
-    out = {r[0]: list(r[1]) for r in probe.select("v", one_hot(index_of(F.col("v"), cats), 2)).collect()}
-    assert out == {"z": [1.0, 0.0], "b": [0.0, 1.0], "c": [0.0, 0.0], "q": [0.0, 0.0]}
+    probe = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (None,)], "i double")
+    out = {r[0]: list(r[1]) for r in probe.select("i", one_hot(F.col("i"), 2)).collect()}
+    assert out == {0.0: [1.0, 0.0], 1.0: [0.0, 1.0], 2.0: [0.0, 0.0], None: [0.0, 0.0]}
 
 
 def test_constant_feature_scaling_round_trip(spark):
@@ -100,10 +100,13 @@ def test_rank_rows_is_gapless_across_partitions(spark):
     assert [(-r["v"], r["id"]) for r in got] == want
 
 
-def test_category_bound_raises_instead_of_cutting(spark):
-    import pytest
-
-    df = spark.createDataFrame([("a",), ("b",), ("c",), ("c",)], "v string")
-    assert fit_categories(df, ["v"], max_categories=3) == {"v": ["c", "a", "b"]}
-    with pytest.raises(ValueError):
-        fit_categories(df, ["v"], max_categories=2)
+def test_many_categories_are_encoded(spark):
+    df = spark.range(12_000).select("id", F.format_string("c%05d", "id").alias("v"), F.lit("one").alias("w"))
+    roles = Roles(key="id", label="id", numeric=["id"], categorical=["v", "w"])
+    index = category_index(df, ["v", "w"])
+    assert index.where("column_name = 'v' and category = concat('c', lpad(int(category_index), 5, '0'))").count() == 12_000
+    encoding, pipeline = fit_feature_pipeline(df, roles)
+    assert len(encoding.slot_names()) == 12_002
+    unseen = df.where("id in (7, 11999)").union(spark.createDataFrame([(5, "new", None)], "id long, v string, w string"))
+    slots = {r["id"]: r["features"] for r in pipeline.transform(unseen).collect()}
+    assert [slots[i].toArray().nonzero()[0].tolist() for i in (5, 7, 11_999)] == [[0], [0, 8, 12_001], [0, 12_000, 12_001]]
