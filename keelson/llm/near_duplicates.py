@@ -129,10 +129,16 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4, key: str = "doc_id") -> DataFrame:
-    """The documents without near-duplicates: of each group the one with the smallest key stays."""
-    groups = near_duplicate_groups(docs, words_per_shingle, max_bits, key)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    """The documents without near-duplicates: of each group one row stays.
+
+    It is the one with the smallest key; a null key comes last, and of rows
+    with equal keys the first stays.  Every row is judged by its own text.
+    """
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
+    rows = materialize(docs.withColumn("_order", order))
+    groups = near_duplicate_groups(rows, words_per_shingle, max_bits, "_order")
+    kept = groups.where("_order = component_id").select(F.col("_order.row").alias("_kept"))
+    return rows.join(kept, F.col("_order.row") == F.col("_kept"), "left_semi").drop("_order")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
