@@ -2,7 +2,7 @@
 
 Strict patterns find assignments, access keys and long hex strings.  Beyond
 them, every long unbroken string goes through a battery of randomness tests
-for the encoding it seems to use (hex, base32 or base64): a chi-squared test
+for the encoding it seems to use (hex, base32, base36 or base64): a chi-squared test
 of how evenly its alphabet is used, a runs test and a test of serial
 correlation.  Random keys pass, structured strings fail.  Which p-values count
 as failed is set per encoding and length band with the Benjamini-Hochberg
@@ -32,6 +32,8 @@ NEEDS = {"assign": "[:=]", "access": "AKIA", "hex": "[0-9a-f]{24}", "random": "[
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36_lower": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "base36_upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 FALSE_DISCOVERY_RATE = 0.05
@@ -50,6 +52,8 @@ def _encoding(value: Column) -> Column:
         F.when(~body.rlike("[0-9]") | ~body.rlike("[A-Za-z]"), None)
         .when(body.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex")
         .when(body.rlike("^[A-Z2-7]+$"), "base32")
+        .when(body.rlike("^[a-z0-9]+$"), "base36_lower")
+        .when(body.rlike("^[A-Z0-9]+$"), "base36_upper")
         .when(body.rlike("[a-z]") & body.rlike("[A-Z]"), "base64")
     )
 
@@ -80,11 +84,19 @@ def _p_value(encoding: str, value: Column) -> Column:
     return F.least(F.lit(1.0), 3 * least)
 
 
-def _tested(span: Column) -> Column:
+def _with_part(span: Column) -> Column:
+    """Add what to test of a string: in one case, signs only join parts, as in ``key-`` before a key, and the long part counts."""
     value = span["value"]
-    encoding = _encoding(value)
-    p = F.coalesce(*[F.when(encoding == name, _p_value(name, value)) for name in ALPHABETS])
-    band = F.floor(F.log2(F.length(value)) * 2).cast("int")
+    mixed = value.rlike("[a-z]") & value.rlike("[A-Z]")
+    part = F.when(mixed, value).otherwise(F.regexp_extract(value, "[A-Za-z0-9]{24,}", 0))
+    return F.struct(span["start"].alias("start"), span["end"].alias("end"), value.alias("value"), part.alias("part"))
+
+
+def _tested(span: Column) -> Column:
+    value, part = span["value"], span["part"]
+    encoding = _encoding(part)
+    p = F.coalesce(*[F.when(encoding == name, _p_value(name, part)) for name in ALPHABETS])
+    band = F.floor(F.log2(F.length(part)) * 2).cast("int")
     return F.struct(
         span["start"].alias("start"), span["end"].alias("end"), value.alias("value"),
         encoding.alias("encoding"), band.alias("band"), p.alias("p"),
@@ -98,7 +110,7 @@ def _is_base(kind: str, span: Column) -> Column:
 def _found(docs: DataFrame, text: str) -> DataFrame:
     found = spans.with_matches(docs, text, {f"_{k}": p for k, p in PATTERNS.items()}, {f"_{k}": n for k, n in NEEDS.items()})
     base = {f"_{k}": F.filter(f"_{k}", partial(_is_base, k)) for k in KINDS[:3]}
-    return found.withColumns(base | {"_random": F.transform("_random", _tested)})
+    return found.withColumns(base | {"_random": F.transform(F.transform("_random", _with_part), _tested)})
 
 
 def failing_p_values(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOVERY_RATE) -> dict[tuple[str, int], float]:
