@@ -151,4 +151,6 @@ def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         for n, c in enumerate(centroids.tolist())
     ]
     per_cluster = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
-    return found.join(F.broadcast(per_cluster), "cluster").select("vec_id", *per_cluster.columns[:1], "distance", *per_cluster.columns[1:])
+    return found.join(F.broadcast(per_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
