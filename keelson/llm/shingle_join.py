@@ -33,7 +33,7 @@ _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _BAND_GROWTH = 4
 _SPREAD = 997
 # Documents looked at to tell common shingles; they steer the order of lookups, not what is found.
-ORDER_SAMPLE = 20_000
+ORDER_SAMPLE = 10_000
 _COMMON_FROM = 4
 _MOST_COMMON = 1 << 20
 
@@ -181,26 +181,41 @@ def _ordered(one: str, other: str) -> list:
 def _open(meetings: DataFrame, roots: DataFrame) -> DataFrame:
     """(key, node, root) of the blocks whose documents are not all connected yet."""
     met = meetings.select("key", "node").union(meetings.select("key", F.col("pivot").alias("node"))).distinct()
-    placed = met.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    placed = materialize(placed)
+    placed = materialize(met.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")))
     # Two documents that met have been compared already.
     keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
     return placed.join(keys.where("low != high and n > 2").select("key"), "key", "left_semi")
 
 
+def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members that may still have a partner among them, with the ``room`` they leave for differences.
+
+    Shingles that no other member holds are missing from every partner.
+    """
+    held = sets.join(members.select("node").distinct(), "node", "left_semi")
+    alone = held.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    own = alone.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    counted = held.select("node", F.size("shingles").alias("n")).join(own, "node", "left").fillna(0, ["own"])
+    room = ((100 - percent) * F.col("n") - (100 + percent) * F.col("own")).alias("room")
+    able = counted.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")).select("node", room)
+    return materialize(members.join(able, "node"))
+
+
 def _to_pivots(members: DataFrame, pivots: int = 4) -> DataFrame:
-    """Each block's documents paired with a few of them that are drawn by hashing."""
+    """Each block's members paired with a few of them that are drawn by hashing."""
     drawn = members.groupBy("key").agg(
-        *[F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(i))).alias(f"p{i}") for i in range(pivots)]
+        *[F.min_by(F.struct("node", "root", "room"), F.xxhash64("node", F.lit(i))).alias(f"p{i}") for i in range(pivots)]
     )
     chosen = drawn.select("key", F.explode(F.array_distinct(F.array(*[f"p{i}" for i in range(pivots)]))).alias("pivot"))
-    return members.join(chosen, "key").where("root != pivot.root").select(*_ordered("node", "pivot.node")).distinct()
+    apart = members.join(chosen, "key").where("root != pivot.root and room + pivot.room >= 0")
+    return apart.select(*_ordered("node", "pivot.node")).distinct()
 
 
 def _unconnected(members: DataFrame) -> DataFrame:
-    """The pairs of a block's documents that nothing connects so far."""
-    others = members.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
-    return members.join(others, "key").where("node < b and root != other").select(F.col("node").alias("a"), "b").distinct()
+    """The pairs of a block's members that nothing connects so far."""
+    others = members.select("key", F.col("node").alias("b"), F.col("root").alias("other"), F.col("room").alias("more"))
+    apart = members.join(others, "key").where("node < b and root != other and room + more >= 0")
+    return apart.select(F.col("node").alias("a"), "b").distinct()
 
 
 def overlap_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,8 +243,8 @@ def overlap_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     links = materialize(_similar(meetings.select(*_ordered("node", "pivot")).distinct(), sets, percent))
     roots = connected_components(links)
     for further in (_to_pivots, _unconnected):
-        meetings_left = materialize(_open(meetings, roots))
-        more = materialize(_similar(further(meetings_left), sets, percent))
+        members = _linkable(_open(meetings, roots), sets, percent)
+        more = materialize(_similar(further(members), sets, percent))
         if not more.isEmpty():
             links = links.union(more)
             roots = connected_components(links)
