@@ -27,7 +27,7 @@ from keelson.context import materialize, table_path
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 _CHUNK = 1 << 24
 _SPREAD = 997
-_WINDOWS = "lang string, head string, tail string, part int, n bigint"
+_WINDOWS = "lang string, head string, tails string, part int, n bigint"
 
 
 def _words(text: str) -> tuple[pa.Array, np.ndarray]:
@@ -44,11 +44,11 @@ def _pairs(words: pa.Array, pairs: np.ndarray) -> pa.Array:
 
 
 def count_windows(lang: str, text: str, least: int) -> Iterator[pa.RecordBatch]:
-    """The windows of a text with their counts, as first and last pair of words.
+    """The windows of a text: a row for each first pair of words, with the last pairs and their counts.
 
-    ``part`` 0 holds the windows of pairs that are rare in this text, and how
-    often frequent pairs occur in it (``tail`` null).  The other parts need no
-    check: windows of frequent pairs, and the rare ones by their first word.
+    ``part`` 0 holds pairs that are rare in this text, and how often frequent
+    pairs occur in it (``tails`` null).  The other parts need no check: the
+    windows of frequent pairs, and all others by their first word alone.
     """
     words, numbers = _words(text)
     stop = pc.index(words, b".").as_py()
@@ -57,35 +57,35 @@ def count_windows(lang: str, text: str, least: int) -> Iterator[pa.RecordBatch]:
     row = np.concatenate([numbers, np.full(3, stop)])
     first, second, third, fourth = row[:-3], row[1:-2].copy(), row[2:-1].copy(), row[3:].copy()
     ended = second == stop
-    second[ended] = pad
-    ended |= third == stop
+    alone = np.bincount(first[ended & (first != stop)], minlength=pad)
+    opens = (first != stop) & ~ended
+    ended = third == stop
     third[ended] = pad
     ended |= fourth == stop
     fourth[ended] = pad
-    opens = first != stop
     heads, head = np.unique((first * len(words) + second)[opens], return_inverse=True)
     tails, tail = np.unique((third * len(words) + fourth)[opens], return_inverse=True)
     windows, n = np.unique(head * max(len(tails), 1) + tail, return_counts=True)
-    if not len(windows):
-        return
-    head, tail = np.divmod(windows, len(tails))
-    seen = np.bincount(head, weights=n).astype(np.int64)
-    alone = heads % len(words) == pad
-    sure = (alone | (seen >= least))[head]
-    head_text, tail_text = _pairs(words, heads).cast(pa.string()), _pairs(words, tails).cast(pa.string())
-
-    def rows(head: pa.Array, tail: pa.Array, part: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        names = pa.array([lang] * len(n), pa.string())
-        return pa.RecordBatch.from_arrays([names, head, tail, pa.array(part.astype(np.int32)), pa.array(n)], ["lang", "head", "tail", "part", "n"])
-
-    part = np.where(sure, 1 + tail % _SPREAD, 0)
-    yield rows(head_text.take(pa.array(head)), tail_text.take(pa.array(tail)), part, n)
-    frequent = np.flatnonzero(~alone & (seen >= least))
-    yield rows(head_text.take(pa.array(frequent)), pa.nulls(len(frequent), pa.string()), np.zeros(len(frequent)), seen[frequent])
-    rare = np.bincount(heads[head[~sure]] // len(words), weights=n[~sure]).astype(np.int64)
-    openers = np.flatnonzero(rare)
-    single = _pairs(words, openers * len(words) + pad).cast(pa.string())
-    yield rows(single, pa.array([" "] * len(openers), pa.string()), np.ones(len(openers)), rare[openers])
+    head, tail = np.divmod(windows, max(len(tails), 1))
+    starts = np.searchsorted(head, np.arange(len(heads) + 1)).astype(np.int32)
+    seen = np.add.reduceat(n, starts[:-1]) if len(heads) else n
+
+    tail_text = _pairs(words, tails).take(pa.array(tail))
+    counted = pc.binary_join_element_wise(tail_text, pa.array(n).cast(pa.string()).cast(pa.binary()), b"\t")
+    tail_text = pc.if_else(pa.array(n > 1), counted, tail_text)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts), tail_text), b"\n").cast(pa.string())
+
+    def rows(head: np.ndarray, tails: pa.Array, part: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array([lang] * len(n), pa.string()), _pairs(words, head).cast(pa.string()), tails, pa.array(part.astype(np.int32)), pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "head", "tails", "part", "n"])
+
+    sure = seen >= least
+    yield rows(heads, joined, np.where(sure, 1 + np.arange(len(heads)) % _SPREAD, 0), seen)
+    yield rows(heads[sure], pa.nulls(int(sure.sum()), pa.string()), np.zeros(int(sure.sum())), seen[sure])
+    alone = alone + np.bincount(heads[~sure] // len(words), weights=seen[~sure], minlength=pad).astype(np.int64)
+    openers = np.flatnonzero(alone)
+    by_count = pa.array(alone[openers]).cast(pa.string())
+    yield rows(openers * len(words) + pad, pc.binary_join_element_wise(" ", by_count, "\t"), np.ones(len(openers)), alone[openers])
 
 
 def _counted(docs: DataFrame, least: int) -> DataFrame:
@@ -113,12 +113,20 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """
     counted = _counted(docs, least)
     everywhere = F.sum("n").over(Window.partitionBy("lang", "head", "part"))
-    known = counted.withColumn("seen", everywhere).where((F.col("part") > 0) | (F.col("tail").isNotNull() & (F.col("seen") >= least)))
-    head, tail = F.split("head", " "), F.split("tail", " ")
-    window = F.struct(head[0].alias("w1"), head[1].alias("w2"), tail[0].alias("w3"), tail[1].alias("w4"), F.col("n"))
-    # A rare pair that turns out frequent no longer counts for its first word alone.
-    undone = F.struct(head[0].alias("w1"), F.lit("").alias("w2"), F.lit("").alias("w3"), F.lit("").alias("w4"), (-F.col("n")).alias("n"))
-    windows = known.select("lang", F.inline(F.when(F.col("part") == 0, F.array(window, undone)).otherwise(F.array(window))))
+    known = counted.withColumn("seen", everywhere).where(F.col("tails").isNotNull() & ((F.col("part") > 0) | (F.col("seen") >= least)))
+    # A pair that is rare in a text but frequent in all no longer counts for its first word alone.
+    undone = F.when(F.col("part") == 0, F.array(F.concat(F.lit("\t"), -F.col("n")))).otherwise(F.array().cast("array<string>"))
+    each = known.select("lang", F.split("head", " ").alias("head"), F.explode(F.concat(F.split("tails", "\n"), undone)).alias("tail"))
+    tail = F.split(F.split("tail", "\t")[0], " ")
+    single = F.col("tail").startswith("\t")
+    windows = each.select(
+        "lang",
+        F.col("head")[0].alias("w1"),
+        F.when(single, "").otherwise(F.col("head")[1]).alias("w2"),
+        tail[0].alias("w3"),
+        F.when(single, "").otherwise(F.get(tail, F.lit(1))).alias("w4"),
+        F.coalesce(F.get(F.split("tail", "\t"), F.lit(1)).cast("long"), F.lit(1)).alias("n"),
+    )
     summed = windows.rollup("lang", "w1", "w2", "w3", "w4").agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     words = F.filter(F.array("w1", "w2", "w3", "w4"), lambda w: w.isNotNull())
     counts = summed.where((F.col("left_out") < 31) & ((F.col("n") >= least) | (F.col("left_out") == 15))).select("lang", words.alias("words"), "n")
