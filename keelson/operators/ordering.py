@@ -9,6 +9,8 @@ each row's rank is its partition's offset plus its position inside the
 partition, both read from ``monotonically_increasing_id`` taken right after
 the sort.
 
+``running_totals`` works the same way for sums along an order.
+
 ``top_rows`` is Spark's distributed top-k (TakeOrderedAndProject): each
 task keeps its own best n rows and only those are merged.
 """
@@ -20,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.context import shared_root
+from keelson.context import materialize, shared_root
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition position in its low 33 bits
 
@@ -50,3 +52,22 @@ def top_rows(df: DataFrame, order: Sequence[Column], n: int, rank_name: str = "r
     top = df.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.withColumn(rank_name, F.row_number().over(w).cast("int"))
+
+
+def running_totals(df: DataFrame, groups: Sequence[str], order: str, sums: dict[str, str]) -> DataFrame:
+    """Add, per group, the running sum of each column of ``sums`` up to and including the row, in rising ``order``.
+
+    ``sums`` maps a column to the name of its running sum.  The rows are dealt
+    into ranges of (groups, order) and summed within each range; only one
+    total per range and group is carried from range to range, so a group that
+    holds most rows is spread over many tasks.  ``order`` values must be
+    distinct within a group.
+    """
+    keys = [*groups, "_range"]
+    ranged = materialize(df.orderBy(*groups, order).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy(*keys).agg(*[F.sum(c).alias(f"_before_{c}") for c in sums])
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*keys, *[F.coalesce(F.sum(f"_before_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in sums])
+    within = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumns({name: F.sum(c).over(within) for c, name in sums.items()}).join(carried, keys)
+    return summed.withColumns({name: F.col(name) + F.col(f"_before_{c}") for c, name in sums.items()}).select(*df.columns, *sums.values())

@@ -4,13 +4,11 @@ Approximate quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna
 sketch merged across partitions); its answer is always an observed value
 with rank error at most ``1 / accuracy``.
 
-Exact lower quantiles avoid sorting or holding every distinct value in one
-task.  A first pass brackets the answer with two approximate quantiles, a
-little below and above the target rank; the exact answer provably lies
-between them.  A second pass counts the values below the bracket and ranks
-only the values inside it, whose number is about ``4 / accuracy`` of the
-rows; the accuracy grows with the row count so that this stays bounded.
-NaN and null are never values.
+Exact lower quantiles are found by radix selection.  Values are counted by
+sign and binary exponent, the bucket that holds the wanted rank is kept, cut
+into equal parts and counted again, until it holds a single value.  Every pass
+moves a few thousand counts, whatever the number of rows.  NaN and null are
+never values.
 """
 
 from __future__ import annotations
@@ -19,14 +17,14 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import col, known_value
 
 DEFAULT_ACCURACY = 10_000
-# Most rows whose values the exact selection ranks in its second pass, per column.
-MAX_BRACKET_ROWS = 1_000_000
+# Parts that a kept bucket is cut into.
+PARTS = 4096
 
 
 def _known(df: DataFrame, name: str):
@@ -84,87 +82,56 @@ def grouped_approx_quantiles(
     )
 
 
-def approx_median(df: DataFrame, column: str, accuracy: int = DEFAULT_ACCURACY) -> float | None:
-    """Approximate median of the known values of one column (rank error 1 / accuracy)."""
-    row = df.agg(F.percentile_approx(_known(df, column), 0.5, accuracy).alias("m")).first()
-    return None if row is None else row["m"]
-
-
 def _target_rank(p: float, n: int) -> int:
     """Smallest rank r with r >= p * n, computed exactly."""
     return max(1, math.ceil(Fraction(p).limit_denominator(10**9) * n))
 
 
-def bracket_accuracy(n_rows: int, max_rows: int = MAX_BRACKET_ROWS) -> int:
-    """Sketch accuracy that keeps the bracket (about 4 / accuracy of the rows) under ``max_rows``."""
-    return int(min(max(DEFAULT_ACCURACY, math.ceil(4 * n_rows / max_rows)), 10**8))
+def _magnitude(v: Column) -> Column:
+    """A bucket number from sign and binary exponent that never falls as the value rises."""
+    exponent = F.floor(F.least(F.log2(F.abs(v)), F.lit(1100.0))) + 1100
+    return F.when(v == 0, 0).otherwise(F.signum(v) * exponent).cast("int")
 
 
-def exact_lower_quantiles(
-    df: DataFrame, columns: Sequence[str], p: float = 0.5, accuracy: int | None = None
-) -> DataFrame:
+def _part(v: Column, low: float, high: float) -> Column:
+    return F.floor((v - F.lit(low)) / F.lit(high - low) * PARTS).cast("int")
+
+
+def exact_lower_quantiles(df: DataFrame, columns: Sequence[str], p: float = 0.5) -> DataFrame:
     """(column_name, n, value): the smallest value v with at least p x n known values at or below v.
 
     For p = 0.5 this is the lower median (2 for 1, 2, 3, 4).  A column
-    without values gives n 0 and a null value.  Two aggregation passes; the
-    values ranked in the second pass are limited to the bracket, which the
-    accuracy keeps under ``MAX_BRACKET_ROWS`` rows per column (by default the
-    accuracy is derived from the row count).
+    without values gives n 0 and a null value.  Whole numbers of a usual size
+    take two or three passes over ``df``, and no value takes more than seven.
     """
-    if accuracy is None:
-        accuracy = bracket_accuracy(df.count())
-    eps = 1.0 / accuracy
-    lo_p, hi_p = max(0.0, p - 2 * eps), min(1.0, p + 2 * eps)
-    aggs = []
-    for i, c in enumerate(columns):
-        v = _known(df, c)
-        aggs += [F.count(v).alias(f"_n{i}"), F.percentile_approx(v, [lo_p, hi_p], accuracy).alias(f"_b{i}")]
-    first = df.agg(*aggs).first()
-    spark = df.sparkSession
-
-    bounds = []
-    for i, c in enumerate(columns):
-        n = int(first[f"_n{i}"])
-        br = first[f"_b{i}"]
-        if n == 0 or br is None:
-            bounds.append((c, 0, None, None))
-        else:
-            bounds.append((c, n, float(br[0]), float(br[1])))
-
-    pieces = []
-    for c, n, lo, hi in bounds:
-        if n == 0:
-            continue
-        v = _known(df, c)
-        # Values below the bracket are only counted; values inside it keep their own group.
-        band = (
-            df.select(v.alias("v"))
-            .where(F.col("v").isNotNull() & (F.col("v") <= F.lit(hi)))
-            .groupBy(F.when(F.col("v") >= F.lit(lo), F.col("v")).alias("v"))
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .select(F.lit(c).alias("column_name"), "v", "cnt", F.lit(_target_rank(p, n)).alias("target"))
-        )
-        pieces.append(band)
-
-    empty_schema = "column_name string, n bigint, value double"
-    stats = spark.createDataFrame([(c, n) for c, n, _, _ in bounds], "column_name string, n bigint")
-    if not pieces:
-        return stats.select("column_name", "n", F.lit(None).cast("double").alias("value"))
-    band = pieces[0]
-    for other in pieces[1:]:
-        band = band.unionByName(other)
-    # Rows with v null carry the count below the bracket and sort first.
-    w = Window.partitionBy("column_name").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = band.withColumn("cum", F.sum("cnt").over(w))
-    answer = (
-        ranked.where(F.col("v").isNotNull() & (F.col("cum") >= F.col("target")))
-        .groupBy("column_name")
-        .agg(F.min("v").alias("value"))
-    )
-    out = stats.join(answer, "column_name", "left")
-    return out.select("column_name", "n", "value").to(spark.createDataFrame([], empty_schema).schema)
+    found: dict[str, tuple[int, float | None]] = {c: (0, None) for c in columns}
+    # Per column that is still open: its bucket, the rank wanted in it, and all values.
+    kept: dict[str, tuple[Column, Column, int, int]] = {c: (F.lit(True), _magnitude(_known(df, c)), 0, 0) for c in columns}
+    while kept:
+        cells = [
+            F.struct(F.lit(c).alias("name"), F.when(inside, bucket).alias("bucket"), F.when(inside, _known(df, c)).alias("v"))
+            for c, (inside, bucket, _, _) in kept.items()
+        ]
+        values = df.select(F.inline(F.array(*cells))).where("v is not null")
+        counted = values.groupBy("name", "bucket").agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+        buckets: dict[str, list] = {}
+        for row in sorted(counted.collect(), key=lambda r: r["bucket"]):
+            buckets.setdefault(row["name"], []).append(row)
+        for c, (_, _, rank, n) in list(kept.items()):
+            del kept[c]
+            if c not in buckets:
+                continue
+            n = n or sum(b["n"] for b in buckets[c])
+            rank = rank or _target_rank(p, n)
+            for b in buckets[c]:
+                if rank <= b["n"]:
+                    break
+                rank -= b["n"]
+            found[c] = (n, b["low"])
+            if b["low"] < b["high"]:
+                v = _known(df, c)
+                kept[c] = (v.between(b["low"], b["high"]), _part(v, b["low"], b["high"]), rank, n)
+    return df.sparkSession.createDataFrame([(c, *v) for c, v in found.items()], "column_name string, n bigint, value double")
 
 
 def exact_lower_quantile_values(df: DataFrame, columns: Sequence[str], p: float = 0.5) -> dict:

@@ -32,6 +32,23 @@ def test_even_median_nan_and_empty(spark):
     assert nulls["b"] == 2 and nulls["a"] == 1
 
 
+def test_exact_quantiles_of_any_size(spark):
+    import random
+
+    rnd = random.Random(4)
+    kinds = {
+        "mixed": lambda: rnd.choice([-1, 1]) * 10.0 ** rnd.randint(-320, 308) * rnd.random(),
+        "close": lambda: 1.0 + rnd.randint(0, 40) * 2.0**-52,
+        "whole": lambda: float(rnd.randint(-5, 90)),
+        "ends": lambda: rnd.choice([float("-inf"), float("inf"), 0.0, -0.0, 1.7e308, -1.7e308]),
+    }
+    columns = {k: [make() for _ in range(501)] for k, make in kinds.items()}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{k} double" for k in kinds)).repartition(3)
+    for p in (0.0, 0.25, 0.5, 0.999, 1.0):
+        got = {r["column_name"]: r["value"] for r in exact_lower_quantiles(df, list(kinds), p).collect()}
+        assert got == {k: sorted(v)[max(math.ceil(p * 501), 1) - 1] for k, v in columns.items()}
+
+
 def test_tied_mode(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), (None,)], "v string")
     (row,) = column_modes(df, ["v"]).collect()
@@ -86,9 +103,8 @@ def test_auc_with_ties_against_pairs(spark):
     pos = [s for _, l, s in rows if l == 1]
     neg = [s for _, l, s in rows if l == 0]
     want = sum((n < p) + 0.5 * (n == p) for p in pos for n in neg) / (len(pos) * len(neg))
-    for buckets in (1, 4, 256):
-        (got,) = exact_auc(df, ["g"], "label", "score", n_buckets=buckets).collect()
-        assert math.isclose(got["roc_auc"], want, rel_tol=1e-12)
+    (got,) = exact_auc(df, ["g"], "label", "score").collect()
+    assert math.isclose(got["roc_auc"], want, rel_tol=1e-12)
 
 
 def test_rank_rows_is_gapless_across_partitions(spark):
