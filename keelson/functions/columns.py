@@ -14,9 +14,10 @@ from pyspark.sql.types import DataType, DoubleType, FloatType
 
 # Text that reads wholly as a decimal number: optional sign, digits with an
 # optional fraction, or a bare fraction.  No exponent, no spaces, no NaN.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# ``$`` would also match before a last line break.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Text that reads wholly as a base-10 integer with an optional sign.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def col(name: str) -> Column:

@@ -11,11 +11,12 @@ after the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.context import job_dir, materialize
 from keelson.operators.clean import drop_sparse_columns, fill_constant, fit_medians, fit_modes, impute
+from keelson.operators.history import version_history
 from keelson.operators.ordering import rank_rows, top_rows
 from keelson.operators.profile import (
     column_modes,
@@ -320,3 +321,43 @@ SELECT voyage_id, count(*) AS n, count_if(survived = 1) AS n_survived,
        avg(fare) AS mean_fare
 FROM current GROUP BY voyage_id
 """
+
+
+def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every version of each passenger's record with the time span in which it held, and return it.
+
+    The written table is replaced by each run.
+    """
+    sink = ResultSink(spark, job_dir(spark, "passenger_history", tables_dir))
+    sink.start(version_history(passengers(spark, tables_dir), "passenger_id", "loaded_at"))
+    return sink.read()
+
+
+def derived_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(passenger_id, title, deck, family_size, party_size) from columns that the survival model drops or uses singly.
+
+    A party shares voyage and ticket.  Blank tickets say nothing, so these
+    passengers are spread by their id and travel alone.
+    """
+    cur = current_passengers(spark, tables_dir, ["name", "cabin", "sibsp", "parch", "voyage_id", "ticket"])
+    titled = r"^[^,]*,([^.]*)\."
+    deck = F.substring(F.ltrim("cabin"), 1, 1)
+    alone = F.when(F.trim("ticket") == "", F.col("passenger_id"))
+    party = Window.partitionBy("voyage_id", "ticket", alone)
+    return cur.select(
+        "passenger_id",
+        F.when(F.col("name").rlike(titled), F.trim(F.regexp_extract("name", titled, 1))).alias("title"),
+        F.when(deck != "", deck).alias("deck"),
+        (F.col("sibsp") + F.col("parch") + 1).alias("family_size"),
+        F.count("*").over(party).alias("party_size"),
+    )
+
+
+DERIVED_FEATURES_SQL = f"""
+WITH {CURRENT_PASSENGERS_SQL}
+SELECT passenger_id,
+       CASE WHEN regexp_matches(name, '^[^,]*,[^.]*\\.') THEN trim(regexp_extract(name, '^[^,]*,([^.]*)\\.', 1)) END AS title,
+       nullif(substr(ltrim(cabin), 1, 1), '') AS deck, sibsp + parch + 1 AS family_size,
+       CASE WHEN trim(ticket) = '' THEN 1 ELSE count(*) OVER (PARTITION BY voyage_id, ticket) END AS party_size
+FROM current
+"""

@@ -23,12 +23,15 @@ from keelson.context import job_dir, materialize
 from keelson.functions.columns import utc_date
 from keelson.operators.clustering import (
     Centers,
+    adjusted_rand,
     assign,
     assign_sets,
     cluster_summary,
     fit_kmeans,
     fit_kmeans_many,
+    fit_settled,
     grid_bins,
+    solution_quality,
 )
 from keelson.operators.profile import column_profile
 from keelson.operators.scaling import FeatureStats, fit_scaler, scaler_stats, unscale, z_score
@@ -385,3 +388,41 @@ SELECT a.center_set, a.cluster_id, CAST(date_trunc('month', timezone('UTC', j.jo
 FROM assigned a JOIN joined j USING (shopper_id)
 GROUP BY 1, 2, 3
 """.replace("{used}", SHOPPERS_USED_SQL)
+
+
+def segment_counts(spark: SparkSession, tables_dir: str, ks=range(2, 11)) -> DataFrame:
+    """(k, centers, within_ss, silhouette, chosen): how well each number of segments fits the shoppers.
+
+    The number with the highest mean silhouette is chosen, the smaller one
+    among equals, and every shopper's segment in that solution is written to
+    the job's ``assignments``.
+    """
+    scaled, _ = _scaled_checkpoint(spark, tables_dir)
+    scaled = materialize(scaled.select("shopper_id", *Z_COLUMNS))
+    fitted = fit_settled(scaled, Z_COLUMNS, list(ks))
+    quality = solution_quality(scaled, Z_COLUMNS, fitted)
+    best = max(quality, key=lambda k: (quality[k][1], -k))
+    sink = ResultSink(spark, f"{job_dir(spark, 'segment_counts', tables_dir)}/assignments")
+    sink.start(assign(scaled, Z_COLUMNS, fitted[best]).select("shopper_id", "cluster"))
+    rows = [(k, fitted[k].coords, *quality[k], k == best) for k in fitted]
+    return spark.createDataFrame(rows, "k int, centers array<array<double>>, within_ss double, silhouette double, chosen boolean")
+
+
+def segment_stability(spark: SparkSession, tables_dir: str, ks=SWEEP_KS) -> DataFrame:
+    """(k, centers_a, centers_b, n, agreement): segments fitted on each half of the shoppers, and how alike they group all.
+
+    The halves follow from the shopper's id alone.  ``agreement`` is the
+    adjusted Rand index: 1 for equal groupings, about 0 for unrelated ones.
+    """
+    scaled, _ = _scaled_checkpoint(spark, tables_dir)
+    digest = F.md5(F.concat(F.lit("42:"), F.col("shopper_id").cast("string")))
+    odd = F.substring(digest, 32, 1).isin(*"13579bdf")
+    scaled = materialize(scaled.select("shopper_id", *Z_COLUMNS, odd.alias("odd")))
+    halves = [fit_settled(scaled.where(F.col("odd") == half), Z_COLUMNS, ks) for half in (False, True)]
+    rows = []
+    for k in ks:
+        a, b = halves[0][k], halves[1][k]
+        both = assign(assign(scaled, Z_COLUMNS, a, "a"), Z_COLUMNS, b, "b").groupBy("a", "b").count()
+        counts = [tuple(r) for r in both.collect()]
+        rows.append((k, a.coords, b.coords, sum(n for _, _, n in counts), adjusted_rand(counts)))
+    return spark.createDataFrame(rows, "k int, centers_a array<array<double>>, centers_b array<array<double>>, n bigint, agreement double")
