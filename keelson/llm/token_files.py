@@ -31,7 +31,7 @@ from keelson.context import shared_root, table_path
 BLOCK = 16_384
 ROW_IDS = 262_144
 END_ID = 1
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 150_000
 _PLAIN = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
 _RUNS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 # Byte-level vocabularies write a byte as its Latin-1 character if that is visible, and else as the next one from 256 on.
@@ -129,14 +129,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, key: str = "d
     """
     end = np.array([END_ID], "<u4").tobytes()
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([word_encoder(vocabulary).encode(t or "") + end for t in texts], dtype=object)
-
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
+        encoder = word_encoder(vocabulary)
         shard, keys, parts, held, written = TaskContext.get().partitionId(), [], [], 0, 0
 
         def row() -> pd.DataFrame:
@@ -147,10 +143,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, key: str = "d
 
         names = [column.split()[0] for column in _ROW.split(", ")]
         for batch in batches:
-            for k, ids in zip(batch["key"].astype(object).where(batch["key"].notna(), None), batch["ids"]):
+            for k, text in zip(batch["key"].astype(object).where(batch["key"].notna(), None), batch["text"]):
                 keys.append(None if k is None else int(k))
-                parts.append(ids)
-                held += len(ids) // 4
+                parts.append(encoder.encode(text or "") + end)
+                held += len(parts[-1]) // 4
                 if held >= ROW_IDS:
                     yield row()
                     keys, parts, held, written = [], [], 0, written + held
@@ -160,7 +156,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, key: str = "d
     # Dealing into ranges samples its input first; were the ids made before it, every text would be encoded twice.
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     ordered = texts.repartitionByRange("key").sortWithinPartitions("key")
-    ordered.select("key", encode("text").alias("ids")).mapInPandas(rows, _ROW).write.option("compression", "none").parquet(path)
+    ordered.mapInPandas(rows, _ROW).write.option("compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
