@@ -260,11 +260,6 @@ def survival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ResultSink(spark, f"{out}/predictions").read()
 
 
-def survival_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Where the survival job saves its pipeline model for later scoring jobs."""
-    return f"{job_dir(spark, 'passenger_survival', tables_dir)}/model"
-
-
 def passenger_classification_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The generic classification workflow on current passengers: held-out predictions.
 

@@ -4,13 +4,15 @@ Every job keeps its progress in a checkpoint folder next to its output, so
 a stopped job restarts where it left off; each ``run_*`` function processes
 what is available and returns, and calling it again picks up new files.
 
-Exactly-once output comes from one of two patterns:
+Exactly-once output comes from one of three patterns:
 
 * Spark's file sink (its metadata log lists the committed files), for
   append-only results such as segment assignments and scores.
 * ``foreachBatch`` writing each micro-batch to its own ``batch=<id>``
   folder.  A replayed batch has the same id and the same input, so it
   overwrites exactly its own folder and never duplicates rows.
+* ``foreachBatch`` writing a whole new version of a table that later rows
+  change (``VersionedTable``), numbered like the batch.
 
 Results that change as data arrives (counts) are either written whole each
 batch (small complete aggregates) or written as per-batch deltas / latest
@@ -31,11 +33,12 @@ from keelson.context import job_dir
 from keelson.functions.columns import col, utc_date
 from keelson.operators.clustering import assign_sets
 from keelson.operators.current import latest_per_key
-from keelson.operators.scaling import FeatureStats, fit_scaler, z_score
+from keelson.operators.scaling import FeatureStats, scaler_stats, z_score
 from keelson.plans.shoppers import Z_COLUMNS
-from keelson.plans.survival import current_split, fit_survival_model, score, survival_model_dir
+from keelson.plans.survival import current_split, fit_survival_model, score
 from keelson.plans.tables import SHOPPER_FEATURES, center_sets, passenger_labels, shoppers_used
 from keelson.sources.manifest import PASSENGER_COLUMNS, classify_lines, quarantine_rows, typed_rows
+from keelson.sources.sink import VersionedTable
 from keelson.streaming.sources import read_table_feed, run_to_end
 
 
@@ -56,11 +59,11 @@ def _batch_path(root: str, batch_id: int) -> str:
 STREAM_VERSIONS = {
     "stream_null_counts": 1,
     "stream_segment_assign": 1,
-    "stream_model_monitoring": 1,
+    "stream_model_monitoring": 2,
     "stream_boarding_counts": 2,
-    "stream_survival_scoring": 1,
+    "stream_survival_scoring": 2,
     "manifest_incremental_ingest": 1,
-    "passenger_current_state": 1,
+    "passenger_current_state": 2,
 }
 
 
@@ -126,10 +129,20 @@ def run_segment_assign(
     run_to_end(writer, f"{out_dir}/checkpoint")
 
 
+def saved_scaling(spark: SparkSession, shoppers: DataFrame, path: str) -> dict[str, FeatureStats]:
+    """The scaling statistics saved in ``path``; fitted and saved first if there are none.
+
+    A restarted stream thus scales like the run before, however the table has grown.
+    """
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        scaler_stats(shoppers, SHOPPER_FEATURES).write.mode("overwrite").parquet(path)
+    return {r["feature"]: FeatureStats(r["n"], r["mean"], r["std"]) for r in spark.read.parquet(path).collect()}
+
+
 def streaming_segment_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit scaling on the shoppers table, then assign the streamed shoppers to the supplied centers."""
     out = _stream_dir(spark, "stream_segment_assign", tables_dir)
-    stats = fit_scaler(shoppers_used(spark, tables_dir), SHOPPER_FEATURES)
+    stats = saved_scaling(spark, shoppers_used(spark, tables_dir), f"{out}/scaling")
     run_segment_assign(read_table_feed(spark, tables_dir, "shoppers"), stats, center_sets(spark, tables_dir), out)
     return spark.read.parquet(f"{out}/table")
 
@@ -141,9 +154,8 @@ def run_model_monitoring(stream: DataFrame, labels: DataFrame, out_dir: str) ->
     """Daily confusion counts per model from a streamed prediction log.
 
     Repeated log_ids are dropped with state; the labels are a static table
-    written once before the stream starts (see ``bucketed_labels``).  Each batch writes the updated
-    running counts of the (model, day) groups it touched into its own folder;
-    the table is the latest written value per group.
+    written once before the stream starts (see ``bucketed_labels``).  Each batch
+    replaces the counts of the (model, day) groups it touched in the written table.
     """
     log = stream.dropDuplicates(["log_id"]).where(F.col("score").isNotNull())
     joined = log.join(labels, "passenger_id")
@@ -155,19 +167,24 @@ def run_model_monitoring(stream: DataFrame, labels: DataFrame, out_dir: str) ->
         F.count_if((label == 1) & (pred == 0.0)).alias("fn"),
     )
 
+    table = VersionedTable(stream.sparkSession, f"{out_dir}/counts")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/updates", batch_id))
+        def replaced(before: DataFrame | None) -> DataFrame:
+            return batch if before is None else before.join(batch, ["model_id", "day"], "left_anti").unionByName(batch)
+
+        batch = batch.persist()
+        try:
+            table.change(batch_id, replaced)
+        finally:
+            batch.unpersist()
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/checkpoint")
 
 
 def read_model_monitoring(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current (model_id, day, tp, fp, tn, fn) table: the newest batch's counts per group."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    latest = updates.groupBy("model_id", "day").agg(
-        F.max_by(F.struct("tp", "fp", "tn", "fn"), F.col("batch")).alias("c")
-    )
-    return latest.select("model_id", "day", "c.tp", "c.fp", "c.tn", "c.fn")
+    """The current (model_id, day, tp, fp, tn, fn) table."""
+    return VersionedTable(spark, f"{out_dir}/counts").read()
 
 
 def bucketed_labels(spark: SparkSession, labels: DataFrame, out_dir: str) -> DataFrame:
@@ -257,16 +274,22 @@ def run_survival_scoring(stream: DataFrame, model: PipelineModel, out_dir: str)
     run_to_end(writer, f"{out_dir}/checkpoint")
 
 
-def streaming_survival_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the passenger feed with the saved survival model, training and saving one first if none exists."""
-    model_dir = survival_model_dir(spark, tables_dir)
-    if not _exists(spark, f"{model_dir}/metadata"):
+def train_stream_model(spark: SparkSession, tables_dir: str, model_dir: str) -> None:
+    """Train the survival model on the passengers loaded so far and save it for the stream.
+
+    A saved model stays, so that a restarted stream scores like the run before.
+    """
+    if not _exists(spark, f"{model_dir}/metadata/_SUCCESS"):
         train, _ = current_split(spark, tables_dir)
         _, model = fit_survival_model(train)
         model.write().overwrite().save(model_dir)
-    model = PipelineModel.load(model_dir)
+
+
+def streaming_survival_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save the job's survival model, then load it and score the passenger feed as it streams in."""
     out = _stream_dir(spark, "stream_survival_scoring", tables_dir)
-    run_survival_scoring(read_table_feed(spark, tables_dir, "passengers"), model, out)
+    train_stream_model(spark, tables_dir, f"{out}/model")
+    run_survival_scoring(read_table_feed(spark, tables_dir, "passengers"), PipelineModel.load(f"{out}/model"), out)
     return spark.read.parquet(f"{out}/table")
 
 
@@ -312,24 +335,28 @@ def incremental_manifest_ingest(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_current_state(stream: DataFrame, out_dir: str) -> None:
-    """Apply each batch of passenger loads as upserts: the batch's latest row per passenger and its load count.
+    """Apply each batch of passenger loads as upserts to the written current table.
 
-    Each batch writes its own folder; the current table is the latest row
-    per passenger over all batches, with load counts summed.
+    The table holds one row per passenger, its latest load, and how many loads
+    there were.  A batch writes the version of its own number, from the version
+    before and its loads, so a replayed batch counts once.
     """
+    table = VersionedTable(stream.sparkSession, f"{out_dir}/current")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest_per_key(batch, "passenger_id", "loaded_at", "n_loads").write.mode("overwrite").parquet(
-            _batch_path(f"{out_dir}/upserts", batch_id)
-        )
+        loads = latest_per_key(batch, "passenger_id", "loaded_at", "n_loads")
+
+        def merged(before: DataFrame | None) -> DataFrame:
+            both = loads if before is None else before.unionByName(loads)
+            return latest_per_key(both, "passenger_id", "loaded_at", sum_columns=["n_loads"])
+
+        table.change(batch_id, merged)
 
     run_to_end(stream.writeStream.foreachBatch(write), f"{out_dir}/checkpoint")
 
 
 def read_current_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    upserts = spark.read.parquet(f"{out_dir}/upserts").drop("batch")
-    # Latest row and total load count per passenger in one aggregation.
-    return latest_per_key(upserts, "passenger_id", "loaded_at", sum_columns=["n_loads"])
+    return VersionedTable(spark, f"{out_dir}/current").read()
 
 
 def streaming_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
