@@ -23,7 +23,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.context import materialize, table_path
@@ -36,6 +36,7 @@ _SPREAD = 997
 ORDER_SAMPLE = 10_000
 _COMMON_FROM = 4
 _MOST_COMMON = 1 << 20
+_SKETCH_WORDS = 16
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -94,20 +95,27 @@ def block_keys(shingles: np.ndarray, limit: int, percent: int, common: np.ndarra
     return keys[np.lexsort((keys, -held, -telling))[:wanted]]
 
 
+def short_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity sketch folded to a fixed number of bits, which still differ in no more places than the sets."""
+    flips = np.bincount((shingles & np.uint64(64 * _SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * _SKETCH_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)))
 
 
 def _with_sets(texts: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) for rows of (node, text)."""
+    """(node, shingles, sketch) for rows of (node, text)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(t, size) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), _lists(found)], ["node", "shingles"])
+            sketches = _lists([short_sketch(s) for s in found])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), _lists(found), sketches], ["node", "shingles", "sketch"])
 
-    return texts.select("node", "text").mapInArrow(sets, "node bigint, shingles array<bigint>")
+    return texts.select("node", "text").mapInArrow(sets, "node bigint, shingles array<bigint>, sketch array<bigint>")
 
 
 def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
@@ -188,33 +196,38 @@ def _open(meetings: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The members that may still have a partner among them, with the ``room`` they leave for differences.
+    """The members that may still have a partner among them, with the size of their set and its short sketch.
 
     Shingles that no other member holds are missing from every partner.
     """
     held = sets.join(members.select("node").distinct(), "node", "left_semi")
     alone = held.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = alone.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
-    counted = held.select("node", F.size("shingles").alias("n")).join(own, "node", "left").fillna(0, ["own"])
-    room = ((100 - percent) * F.col("n") - (100 + percent) * F.col("own")).alias("room")
-    able = counted.where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")).select("node", room)
-    return materialize(members.join(able, "node"))
+    bits = F.struct(F.size("shingles").alias("n"), *[F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH_WORDS)]).alias("set")
+    able = held.join(own, "node", "left").where(100 * (F.size("shingles") - F.coalesce("own", F.lit(0))) >= percent * F.size("shingles"))
+    return materialize(members.join(able.select("node", bits), "node"))
+
+
+def _near(one: str, other: str, percent: int) -> Column:
+    """Whether two sketches differ in no more bits than sets of these sizes may with the required similarity."""
+    differing = sum(F.bit_count(F.col(f"{one}.s{i}").bitwiseXOR(F.col(f"{other}.s{i}"))) for i in range(_SKETCH_WORDS))
+    return differing * (100 + percent) <= (100 - percent) * (F.col(f"{one}.n") + F.col(f"{other}.n"))
 
 
-def _to_pivots(members: DataFrame, pivots: int = 4) -> DataFrame:
+def _to_pivots(members: DataFrame, percent: int, pivots: int = 4) -> DataFrame:
     """Each block's members paired with a few of them that are drawn by hashing."""
     drawn = members.groupBy("key").agg(
-        *[F.min_by(F.struct("node", "root", "room"), F.xxhash64("node", F.lit(i))).alias(f"p{i}") for i in range(pivots)]
+        *[F.min_by(F.struct("node", "root", "set"), F.xxhash64("node", F.lit(i))).alias(f"p{i}") for i in range(pivots)]
     )
     chosen = drawn.select("key", F.explode(F.array_distinct(F.array(*[f"p{i}" for i in range(pivots)]))).alias("pivot"))
-    apart = members.join(chosen, "key").where("root != pivot.root and room + pivot.room >= 0")
+    apart = members.join(chosen, "key").where((F.col("root") != F.col("pivot.root")) & _near("set", "pivot.set", percent))
     return apart.select(*_ordered("node", "pivot.node")).distinct()
 
 
-def _unconnected(members: DataFrame) -> DataFrame:
+def _unconnected(members: DataFrame, percent: int) -> DataFrame:
     """The pairs of a block's members that nothing connects so far."""
-    others = members.select("key", F.col("node").alias("b"), F.col("root").alias("other"), F.col("room").alias("more"))
-    apart = members.join(others, "key").where("node < b and root != other and room + more >= 0")
+    others = members.select("key", F.col("node").alias("b"), F.col("root").alias("other"), F.col("set").alias("more"))
+    apart = members.join(others, "key").where((F.col("node") < F.col("b")) & (F.col("root") != F.col("other")) & _near("set", "more", percent))
     return apart.select(F.col("node").alias("a"), "b").distinct()
 
 
@@ -244,7 +257,7 @@ def overlap_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     roots = connected_components(links)
     for further in (_to_pivots, _unconnected):
         members = _linkable(_open(meetings, roots), sets, percent)
-        more = materialize(_similar(further(members), sets, percent))
+        more = materialize(_similar(further(members, percent), sets, percent))
         if not more.isEmpty():
             links = links.union(more)
             roots = connected_components(links)

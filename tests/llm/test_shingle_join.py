@@ -91,3 +91,5 @@ def test_similar_sets_share_a_key():
         if both and 100 * both >= 80 * (len(one) + len(other) - both):
             keys = [set(np.concatenate([shingle_join.block_keys(s, b, 80, common) for b in shingle_join.bands(len(s), 80)])) for s in (one, other)]
             assert keys[0] & keys[1]
+        apart = np.bitwise_count(shingle_join.short_sketch(one) ^ shingle_join.short_sketch(other)).sum()
+        assert apart <= len(one) + len(other) - 2 * both
