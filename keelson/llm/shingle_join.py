@@ -172,8 +172,15 @@ def _meetings(sketched: DataFrame) -> DataFrame:
     return rows.select("key", "node", F.coalesce("pivot", least).alias("pivot")).where("node != pivot")
 
 
+def _nodes(df: DataFrame, *columns: str) -> DataFrame:
+    """The distinct nodes in some columns, written, so that a small number is known to be small in joins."""
+    return materialize(df.select(F.explode(F.array(*columns)).alias("node")).distinct())
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    pairs = materialize(pairs)
+    sets = sets.select("node", "shingles").join(_nodes(pairs, "a", "b"), "node", "left_semi")
     ones = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
     others = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
     both = pairs.join(ones, "a").join(others, "b")
@@ -200,7 +207,8 @@ def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Shingles that no other member holds are missing from every partner.
     """
-    held = sets.join(members.select("node").distinct(), "node", "left_semi")
+    members = materialize(members)
+    held = sets.join(_nodes(members, "node"), "node", "left_semi")
     alone = held.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = alone.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
     bits = F.struct(F.size("shingles").alias("n"), *[F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH_WORDS)]).alias("set")
@@ -248,8 +256,8 @@ def overlap_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     distinct = rows.join(nodes.select("node"), F.col("row") == F.col("node"), "left_semi").withColumnRenamed("row", "node")
     meetings = materialize(_meetings(distinct))
 
-    involved = meetings.select("node").union(meetings.select("pivot")).distinct()
-    where = rows.select(F.col("row").alias("node"), F.col("key").alias("of_key"), F.col("body").alias("of_body")).join(involved, "node", "left_semi")
+    named = rows.select(F.col("row").alias("node"), F.col("key").alias("of_key"), F.col("body").alias("of_body"))
+    where = materialize(named.join(_nodes(meetings, "node", "pivot"), "node", "left_semi"))
     found = texts.join(where, F.col("key").eqNullSafe(F.col("of_key")) & (F.col("body") == F.col("of_body")))
     sets = materialize(_with_sets(found.select("node", "text").dropDuplicates(["node"]), words_per_shingle))
 
