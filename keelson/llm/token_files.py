@@ -31,7 +31,7 @@ from keelson.context import shared_root, table_path
 BLOCK = 16_384
 ROW_IDS = 262_144
 END_ID = 1
-_KNOWN_WORDS = 150_000
+_KNOWN_WORDS = 250_000
 _PLAIN = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
 _RUNS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 # Byte-level vocabularies write a byte as its Latin-1 character if that is visible, and else as the next one from 256 on.
