@@ -3,11 +3,12 @@
 A document is compared with each benchmark item in windows of the item's own
 size.  Only windows that share at least one run of five words with an item are
 looked at; any other window has similarity zero to every item.  Each window
-gets a SimHash fingerprint of its shingles.  Fingerprints are cut into more
-blocks than bits may differ, so fingerprints within the radius agree in at
-least one whole block; looking blocks up in the items' index therefore misses
-none of them.  The candidates are decided by the exact similarity of the
-weighted shingles, where a shingle weighs as often as it occurs.
+gets a SimHash fingerprint of its shingles.  Fingerprints are cut into four
+blocks, so two within the radius differ in at most a quarter of its bits in at
+least one block.  The items' index holds every block with all its neighbours at
+that distance; looking up a window's blocks therefore misses none of them.  The
+candidates are decided by the exact similarity of the weighted shingles, where
+a shingle weighs as often as it occurs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from keelson.llm.words import with_shingles
 
 RADIUS = 15
 SIMILARITY = 0.8
-_BLOCK_BITS = 64 // (RADIUS + 1)
+_BLOCKS = 4
+_BLOCK_BITS = 64 // _BLOCKS
+_BLOCK_RADIUS = RADIUS // _BLOCKS
 
 
 def _ones(shingles: Column, bit: Column) -> Column:
@@ -42,15 +45,29 @@ def simhash(shingles: Column) -> Column:
     )
 
 
+def _block(fingerprint: Column, number: int) -> Column:
+    return F.shiftrightunsigned(fingerprint, number * _BLOCK_BITS).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
+
+
 def _blocks(fingerprint: Column) -> Column:
     """The fingerprint's blocks, each with its number."""
-    low = F.lit((1 << _BLOCK_BITS) - 1)
-    return F.array(
-        *[
-            F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, i * _BLOCK_BITS).bitwiseAND(low).alias("bits"))
-            for i in range(RADIUS + 1)
-        ]
-    )
+    return F.array(*[F.struct(F.lit(i).alias("block"), _block(fingerprint, i).alias("bits")) for i in range(_BLOCKS)])
+
+
+def near_fingerprints(prints: DataFrame, items: DataFrame) -> DataFrame:
+    """(size, print, item_print): all pairs of equal ``size`` that differ in at most ``RADIUS`` bits, once each.
+
+    Both tables hold distinct (size, print).
+    """
+    changes = [n for n in range(1 << _BLOCK_BITS) if n.bit_count() <= _BLOCK_RADIUS]
+    blocks = items.select("size", F.col("print").alias("item_print"), F.inline(_blocks(F.col("print"))))
+    index = blocks.select("size", "item_print", "block", "bits", F.explode(F.lit(changes)).alias("change"))
+    index = index.select("size", "item_print", "block", F.col("bits").bitwiseXOR(F.col("change")).alias("bits"))
+    met = prints.select("size", "print", F.inline(_blocks(F.col("print")))).join(index, ["size", "block", "bits"])
+    differing = F.col("print").bitwiseXOR(F.col("item_print"))
+    # Pairs that meet in several blocks are taken from the first.
+    first = F.coalesce(*[F.when(F.bit_count(_block(differing, i)) <= _BLOCK_RADIUS, i) for i in range(_BLOCKS)])
+    return met.where((F.bit_count(differing) <= RADIUS) & (first == F.col("block"))).select("size", "print", "item_print")
 
 
 def _times(shingles: Column, h: Column) -> Column:
@@ -90,12 +107,11 @@ def benchmark_matches(
     per_doc = windows.groupBy(F.col("_key").alias("_held")).agg(F.collect_set(F.struct("start", "size")).alias("_windows"))
     cut = with_shingles(held, F.col("_text"), "_all").drop("_text").join(per_doc, F.col("_key").eqNullSafe(F.col("_held")))
     cut = cut.select("_key", F.explode_outer(F.transform("_windows", partial(_window, F.col("_all")))).alias("w")).select("_key", "w.*")
-    printed = cut.withColumn("print", simhash(F.col("window"))).select(
-        "_key", "size", "window", F.col("print"), F.inline(_blocks(F.col("print")))
-    )
-    index = items.select("item_id", "item", "size", F.col("print").alias("item_print"), F.inline(_blocks(F.col("print"))))
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    candidates = printed.join(index, ["size", "block", "bits"]).where(near)
+    printed = materialize(cut.withColumn("print", simhash(F.col("window"))))
+    # A passage that many documents share is looked up once.
+    near = near_fingerprints(printed.select("size", "print").distinct(), items.select("size", "print").distinct())
+    named = near.join(items.withColumnRenamed("print", "item_print"), ["size", "item_print"])
+    candidates = printed.join(named, ["size", "print"])
     scored = candidates.withColumn("similarity", weighted_similarity(F.col("window"), F.col("item")))
     return (
         scored.where(F.col("similarity") >= similarity)
@@ -108,10 +124,15 @@ def _window(shingles: Column, w: Column) -> Column:
     return F.struct(w["size"].alias("size"), F.slice(shingles, w["start"] + 1, w["size"]).alias("window"))
 
 
-def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = benchmark_matches(docs, benchmark, key=key).select(F.col(key).alias("_found")).distinct()
-    return docs.join(found, F.col(key).eqNullSafe(F.col("_found")), "left_anti")
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that hold no benchmark item.
+
+    Every row is judged by its own text, so null and repeated ids don't matter.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(text, 256).alias("digest"))
+    texts = docs.select(F.sha2(text, 256).alias("digest"), F.col(text).alias("text"))
+    found = benchmark_matches(texts, benchmark, key="digest").select("digest").distinct()
+    return rows.join(found, "digest", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

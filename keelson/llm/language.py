@@ -4,7 +4,9 @@ A text is parsed into the longest phrases that occur in a sample of each
 language; the language that needs the fewest phrases for its length wins.  A
 suffix automaton of each sample finds longest matches in one step per
 character.  Texts are cut into pieces that go through the automaton side by
-side, so that each step is one array operation over all pieces.
+side, so that each step is one array operation over all pieces.  The commonest
+letters have a symbol each; any other letter is spelled as the octal digits of
+its code point, so scripts of thousands of letters stay distinct.
 """
 
 from __future__ import annotations
@@ -23,7 +25,10 @@ from keelson.llm.labelled import fold
 
 UNKNOWN = "und"
 SYMBOLS = 64
-_GAP, _OTHER, _END = 0, 1, SYMBOLS - 1
+_GAP, _RARE, _END = 0, 1, SYMBOLS - 1
+# A rare letter is seven digits of three bits each, most significant first.
+_DIGIT, _SHIFTS = 2, np.arange(18, -1, -3)
+_COMMON = _DIGIT + 8
 _PIECE = 512
 _TOGETHER = 8_000_000
 
@@ -63,7 +68,7 @@ class LanguageModel:
 
     def __init__(self, samples: dict[str, str]):
         letters = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
-        self.alphabet = [c for c, _ in letters.most_common(SYMBOLS - 3)]
+        self.alphabet = [c for c, _ in letters.most_common(_END - _COMMON)]
         self.languages = sorted(samples)
         self._codes: np.ndarray | None = None
         self.tables = [self._table(samples[name]) for name in self.languages]
@@ -84,11 +89,19 @@ class LanguageModel:
     def encoded(self, text: str) -> np.ndarray:
         """Symbols of a text: letters in lower case, each run of anything else as one gap."""
         if self._codes is None:
-            place = {c: i + 2 for i, c in enumerate(self.alphabet)}
+            place = {c: i + _COMMON for i, c in enumerate(self.alphabet)}
             every = map(chr, range(sys.maxunicode + 1))
-            self._codes = np.array([place.get(c.lower(), _OTHER) if c.isalpha() else _GAP for c in every], np.uint8)
-        codes = self._codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
-        return codes[(codes != _GAP) | (np.append(_OTHER, codes[:-1]) != _GAP)] if len(codes) else codes
+            self._codes = np.array([place.get(c.lower(), _RARE) if c.isalpha() else _GAP for c in every], np.uint8)
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = self._codes[points]
+        rare = codes == _RARE
+        if rare.any():
+            letters, which = np.unique(points[rare], return_inverse=True)
+            small = np.array([ord(chr(p).lower()[0]) for p in letters])
+            width = np.where(rare, len(_SHIFTS), 1)
+            codes = np.repeat(codes, width)
+            codes[np.repeat(rare, width)] = (_DIGIT + (small[:, None] >> _SHIFTS & 7))[which].ravel()
+        return codes[(codes != _GAP) | (np.append(_RARE, codes[:-1]) != _GAP)] if len(codes) else codes
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases that each text needs in each language."""
@@ -131,15 +144,16 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, characters: int = 40_000, key: str = "doc_id") -> LanguageModel:
-    """Learn from rows with ``text`` and ``lang``: about ``characters`` of whole texts per language.
+    """Learn from rows with ``text`` and ``lang``: about ``characters`` per language.
 
     For each language 256 texts are picked by the hash of their key, short
-    ones first, in one aggregation that keeps only the picks.
+    ones first, in one aggregation that keeps only the picks.  A text gives at
+    most an eighth of the sample.
     """
     usable = docs.where("lang is not null and text is not null and length(text) > 0")
     rank = F.struct(F.length("text") > characters // 8, F.xxhash64(key))
     slot = F.pmod(F.hash(key), F.lit(256))
-    picked = usable.groupBy("lang", slot.alias("slot")).agg(F.min_by("text", rank).alias("text"))
+    picked = usable.groupBy("lang", slot.alias("slot")).agg(F.min_by(F.left("text", F.lit(characters // 8)), rank).alias("text"))
     samples: dict[str, str] = {}
     for row in picked.orderBy("lang", "slot").toLocalIterator():
         if len(samples.get(row["lang"], "")) < characters:
@@ -148,7 +162,10 @@ def fit_languages(docs: DataFrame, characters: int = 40_000, key: str = "doc_id"
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``; a text that is null or has no letter is ``und`` with score 0."""
+    """Add ``lang_pred`` and ``score``, in place of columns of those names.
+
+    A text that is null or has no letter is ``und`` with score 0.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -156,7 +173,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
         for texts in batches:
             yield pd.DataFrame(shared.value.predict(texts.to_list()), columns=["lang_pred", "score"])
 
-    return docs.withColumn("_found", predict(text)).select(*docs.columns, "_found.*")
+    found = docs.withColumn("_found", predict(text))
+    return found.withColumns({name: F.col("_found")[name] for name in ("lang_pred", "score")}).drop("_found")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

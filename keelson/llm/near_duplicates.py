@@ -135,10 +135,10 @@ def keep_one_per_group(docs: DataFrame, words_per_shingle: int = 4, max_bits: in
     with equal keys the first stays.  Every row is judged by its own text.
     """
     order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
-    rows = materialize(docs.withColumn("_order", order))
-    groups = near_duplicate_groups(rows, words_per_shingle, max_bits, "_order")
-    kept = groups.where("_order = component_id").select(F.col("_order.row").alias("_kept"))
-    return rows.join(kept, F.col("_order.row") == F.col("_kept"), "left_semi").drop("_order")
+    rows = materialize(docs.select(F.struct("*").alias("row"), order.alias("order")))
+    groups = near_duplicate_groups(rows.select("order", "row.text"), words_per_shingle, max_bits, "order")
+    kept = groups.where("order = component_id").select(F.col("order.row").alias("kept"))
+    return rows.join(kept, F.col("order.row") == F.col("kept"), "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

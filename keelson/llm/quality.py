@@ -9,7 +9,7 @@ system is solved.  Isotonic calibration turns the scores into probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -141,8 +141,10 @@ def fit_quality(
     return model
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Key and quality ``score`` (0 to 1) of every row of ``docs``.
+def quality_scores(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Key and quality ``score`` (0 to 1) of every row of ``docs``, with its columns named in ``keep``.
 
     The texts are read once; fitting and scoring use the table of their
     statistics.  Labels of the held-out quarter are never read.
@@ -153,15 +155,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         for texts in batches:
             yield pd.Series([statistics(t) for t in texts])
 
-    table = materialize(docs.select(key, described(text).alias("statistics")))
+    table = materialize(docs.select(key, *keep, described(text).alias("statistics")))
     known = labels.where(~held_out(F.col(key))).select(key, "quality")
-    model = fit_quality(table.join(known, key), key=key)
+    model = fit_quality(table.select(key, "statistics").join(known, key), key=key)
 
     @F.pandas_udf("double")
     def score(rows: pd.Series) -> pd.Series:
         return pd.Series(np.clip(model.score(_stacked(rows)), 0, 1))
 
-    return table.select(key, score("statistics").alias("score"))
+    return table.select(key, *keep, score("statistics").alias("score"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def fit_positive_unlabelled(
 def _about(rows: DataFrame, wanted: int, key: str) -> DataFrame:
     """About ``wanted`` of the rows, chosen by a hash of their key; all if there are fewer."""
     share = min(1.0, wanted / max(rows.count(), 1))
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows if share == 1 else rows.where(F.xxhash64(key) < int(share * 2**64) - 2**63)
 
 
 def fit_toxicity(
