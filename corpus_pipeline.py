@@ -19,10 +19,10 @@ QUALITY_KEPT = 0.7
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose quality score is below the limit."""
-    scores = quality.quality_scores(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    poor = scores.where(F.col("score") < QUALITY_KEPT).select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti")
+    """Drop the documents whose quality score is below the limit, each judged by its own text."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    scores = quality.quality_scores(rows, spark.read.parquet(table_path(sf_dir, "labels")), keep=["row"])
+    return scores.where(F.col("score") >= QUALITY_KEPT).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
