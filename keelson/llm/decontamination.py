@@ -63,7 +63,8 @@ def near_fingerprints(prints: DataFrame, items: DataFrame) -> DataFrame:
     blocks = items.select("size", F.col("print").alias("item_print"), F.inline(_blocks(F.col("print"))))
     index = blocks.select("size", "item_print", "block", "bits", F.explode(F.lit(changes)).alias("change"))
     index = index.select("size", "item_print", "block", F.col("bits").bitwiseXOR(F.col("change")).alias("bits"))
-    met = prints.select("size", "print", F.inline(_blocks(F.col("print")))).join(index, ["size", "block", "bits"])
+    # Spark's size estimate leaves out the neighbours, so it must not decide to broadcast the index.
+    met = prints.select("size", "print", F.inline(_blocks(F.col("print")))).join(index.hint("merge"), ["size", "block", "bits"])
     differing = F.col("print").bitwiseXOR(F.col("item_print"))
     # Pairs that meet in several blocks are taken from the first.
     first = F.coalesce(*[F.when(F.bit_count(_block(differing, i)) <= _BLOCK_RADIUS, i) for i in range(_BLOCKS)])
