@@ -115,9 +115,10 @@ FROM current
 
 def clean_passenger_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-ready passengers: median-filled age, mode-filled port, identifying and sparse columns removed."""
-    cur = materialize(current_passengers(spark, tables_dir))
+    kept = ["survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked"]
+    cur = materialize(current_passengers(spark, tables_dir, kept))
     fills = {**fit_medians(cur, ["age"], exact=False), **fit_modes(cur, ["embarked"])}
-    return impute(cur, fills).select("survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked")
+    return impute(cur, fills).select(*kept)
 
 
 def fare_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.context import job_dir, materialize
+from keelson.operators.category_join import fit_joined_encoding
 from keelson.operators.features import assemble_vector, category_index, one_hot
 from keelson.operators.forest import feature_importances, tree_shapes
 from keelson.operators.profile import column_modes
@@ -34,7 +35,6 @@ from keelson.operators.workflows import (
     Roles,
     classification_workflow,
     fit_classifier,
-    fit_encoding,
     fit_feature_pipeline,
     score,
 )
@@ -71,11 +71,6 @@ def current_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return cur.where(~F.col("_test")).drop("_test"), cur.where(F.col("_test")).drop("_test")
 
 
-def fit_survival_encoding(train: DataFrame) -> FittedEncoding:
-    """Learn fill values and category lists from training passengers."""
-    return fit_encoding(train, ROLES)
-
-
 def fit_survival_model(train: DataFrame) -> tuple[FittedEncoding, PipelineModel]:
     """Fit the encoding and the forest on training passengers; one pipeline model holds both."""
     return fit_classifier(train, ROLES, **FOREST)
@@ -189,15 +184,14 @@ WHERE pclass IS NOT NULL AND age IS NOT NULL AND NOT isnan(age) AND sibsp IS NOT
 def held_out_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(passenger_id, features) for test passengers, encoded with values fitted on training passengers."""
     train, test = current_split(spark, tables_dir)
-    encoding = fit_survival_encoding(train)
-    return encoding.feature_array(test).select("passenger_id", "features")
+    encoded = fit_joined_encoding(train, ROLES).encode(test)
+    return encoded.select("passenger_id", vector_to_array("features").alias("features"))
 
 
 def feature_slot_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(slot, feature): the name of every slot of the passenger feature vector."""
     train, _ = current_split(spark, tables_dir)
-    names = fit_survival_encoding(train).slot_names()
-    return spark.createDataFrame(list(enumerate(names)), "slot int, feature string")
+    return fit_joined_encoding(train, ROLES).slots()
 
 
 def _trained(spark: SparkSession, tables_dir: str):
