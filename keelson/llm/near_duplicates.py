@@ -107,6 +107,18 @@ def fingerprint_links(prints: DataFrame, max_bits: int, name: str = "simhash") -
     return left.join(right, ["no", "part"]).where((F.col("a") < F.col("b")) & near).select("a", "b")
 
 
+def _looked_up(rows: DataFrame, table: DataFrame, key: str, total: int) -> DataFrame:
+    """Join ``rows`` with ``table``, which holds each key once and in ``n`` how many rows have it.
+
+    Keys of more than a thousandth of the ``total`` rows, fewer than a
+    thousand, are broadcast, so their rows stay where they are.
+    """
+    frequent = F.col("n") * 1000 > total
+    hot, others = F.broadcast(table.where(frequent)), table.where(~frequent)
+    cold = rows.join(hot, key, "left_anti").join(others, key)
+    return rows.join(hot, key).unionByName(cold).drop("n")
+
+
 def near_duplicate_groups(
     docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -118,14 +130,15 @@ def near_duplicate_groups(
     id is the smallest key that is not null (null if the group has none).
     """
     prints = materialize(with_simhash(docs.select(key, text), words_per_shingle, text).select(key, "simhash"))
-    distinct = materialize(prints.groupBy("simhash").agg(F.min(key).alias("smallest")))
+    distinct = materialize(prints.groupBy("simhash").agg(F.min(key).alias("smallest"), F.count("*").alias("n")))
     roots = connected_components(fingerprint_links(distinct, max_bits))
-    linked = distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").select(
-        "simhash", "smallest", F.coalesce("root", "simhash").alias("root")
+    linked = materialize(
+        distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
     )
-    ids = linked.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    labels = linked.join(ids, "root").select("simhash", "component_id")
-    return prints.join(labels, "simhash").select(key, "simhash", "component_id")
+    ids = linked.groupBy("root").agg(F.min("smallest").alias("component_id"), F.count("*").alias("n"))
+    labels = _looked_up(linked.select("root", "simhash", F.col("n").alias("copies")), ids, "root", linked.count())
+    labels = materialize(labels.select("simhash", "component_id", F.col("copies").alias("n")))
+    return _looked_up(prints, labels, "simhash", prints.count()).select(key, "simhash", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4, key: str = "doc_id") -> DataFrame:

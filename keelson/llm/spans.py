@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NONE = "array<struct<start:int,end:int,value:string>>"
+_BLOCK = 256
 
 
 def with_matches(docs: DataFrame, text: str, patterns: dict[str, str], needs: dict[str, str]) -> DataFrame:
@@ -40,16 +41,30 @@ def with_matches(docs: DataFrame, text: str, patterns: dict[str, str], needs: di
             values,
             lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")),
         )
-        placed = F.aggregate(
-            pieces,
-            F.struct(F.lit(0).alias("at"), F.array().cast(_NONE).alias("spans")),
-            lambda done, piece: _append(done, piece),
-            lambda done: done["spans"],
-        )
+        placed = _placed(pieces)
         columns[name] = F.when(F.size(values) > 0, placed).otherwise(F.array().cast(_NONE))
     return found.withColumns(columns).drop(*[f"_{name}" for name in patterns])
 
 
+def _placed(pieces: Column) -> Column:
+    """The spans of all pieces.
+
+    Adding to an array copies it, so spans are gathered in blocks of 256 and a
+    text with very many matches copies blocks, not spans.
+    """
+    none = F.array().cast(_NONE)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / _BLOCK).cast("int")), lambda b: F.slice(pieces, b * _BLOCK + 1, _BLOCK))
+
+    def add_block(done: Column, block: Column) -> Column:
+        inner = F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("spans")), _append)
+        return F.transform(
+            F.array(inner), lambda new: F.struct(new["at"].alias("at"), F.concat(done["blocks"], F.array(new["spans"])).alias("blocks"))
+        )[0]
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_NONE}>").alias("blocks"))
+    return F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["blocks"]))
+
+
 def _append(done: Column, piece: Column) -> Column:
     start = done["at"] + piece["gap"]
     end = start + F.length(piece["value"])
