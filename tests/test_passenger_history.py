@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators.history import version_history
 from keelson.operators.workflows import Roles
 from keelson.plans import passengers as P
+from keelson.plans import tuning
 from keelson.plans.tuning import fold_scores, tune_survival_forest
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -59,6 +62,21 @@ def test_a_fold_does_not_touch_the_forest_that_scores_it(spark):
     assert first == scores(changed) and len(set(first.values())) > 5
 
 
+def test_small_forests_are_trained_side_by_side(spark, monkeypatch):
+    # Each training waits until another one has begun.
+    pair, train = Barrier(2, timeout=60), tuning.train_forest
+
+    def waiting(*args, **settings):
+        pair.wait()
+        return train(*args, **settings)
+
+    monkeypatch.setattr(tuning, "train_forest", waiting)
+    rows = spark.range(0, 80).selectExpr("id", "id % 2 as fold", "double(id % 9) as size", "int(id % 9 > 4) as label")
+    found = fold_scores(rows, Roles("id", "label", ["size"], []), "fold", [(2, 2), (4, 2)])
+    counts = {tuple(r) for r in found.groupBy("num_trees", "max_depth", "fold").count().collect()}
+    assert counts == {(trees, 2, fold, 40) for trees in (2, 4) for fold in (0, 1)}
+
+
 def test_tuning_chooses_one_setting(spark, small_dir):
     rows = tune_survival_forest(spark, small_dir).collect()
     assert len(rows) == 18 and sum(r["chosen"] for r in rows) == 3
