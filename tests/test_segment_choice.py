@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from keelson.operators import clustering
 from keelson.operators.clustering import Centers, adjusted_rand, fit_settled, solution_quality
 from keelson.plans.shoppers import segment_counts, segment_stability
 
@@ -55,6 +56,25 @@ def test_centers_settle(spark):
             assert all(abs(sum(column) / len(members) - c) <= 0.001 for column, c in zip(zip(*members), center))
 
 
+def test_all_numbers_of_clusters_settle_in_the_same_passes(spark, monkeypatch):
+    rng = random.Random(4)
+    table = spark.createDataFrame([(rng.gauss(0, 1), rng.gauss(0, 1)) for _ in range(200)], "x double, y double")
+    passes, member_sums = [], clustering._member_sums
+
+    def counted(df, features, solutions):
+        passes.append(sorted(solutions))
+        return member_sums(df, features, solutions)
+
+    monkeypatch.setattr(clustering, "_member_sums", counted)
+    alone = []
+    for k in (2, 5):
+        fit_settled(table, ["x", "y"], [k])
+        alone.append(len(passes))
+        passes.clear()
+    fit_settled(table, ["x", "y"], [2, 5])
+    assert len(passes) == max(alone) and passes[0] == [2, 5]
+
+
 def test_agreement_equals_counting_pairs():
     rng = random.Random(2)
     rows = [(rng.randint(0, 2), rng.randint(0, 3)) for _ in range(60)]
