@@ -61,7 +61,6 @@ NAMED = {
     r"(?: (?:me|us|at|on|no|number|is))*[.:]{0,2} ?$",
 }
 FEATURES = ("digits", "letters", "check_digit", "octets", "usual_form", "named", "joined", "kind_number")
-DEFAULT_TRAINING_ROWS = 20_000
 
 
 def _count(value: Column, characters: str) -> Column:
@@ -214,28 +213,28 @@ def _is_kind(kind: str, span: Column) -> Column:
     return span["kind"] == kind
 
 
-def fit_span_model(
-    docs: DataFrame, text: str = "text", training_rows: int = DEFAULT_TRAINING_ROWS, precision: float = 0.99
-) -> SpanModel:
-    """Fit the trees on at most ``training_rows`` examples, chosen by hash from all documents, and on invented texts.
+def fit_span_model(docs: DataFrame, text: str = "text", precision: float = 0.99) -> SpanModel:
+    """Fit the trees on the examples of all documents and on invented texts.
 
     The strict checks are the teacher: a span that passes them is personal
     data in any way of writing.  Three quarters train the trees, the rest sets
     the threshold: the lowest that keeps ``precision`` among selected examples.
     """
     samples = docs.sparkSession.createDataFrame(_sample_texts(), "text string").coalesce(1)
-    return _fit(materialize(_examples(docs, text)), _examples(samples, "text"), training_rows, precision)
-
-
-def _fit(examples: DataFrame, always: DataFrame, training_rows: int, precision: float) -> SpanModel:
-    chosen = examples.orderBy("pick", "kind").limit(training_rows).union(always)
-    named = chosen.select("kind", "label", "pick", *[F.col("features")[i].alias(f) for i, f in enumerate(FEATURES)])
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(named).coalesce(1).cache()
-    apart = F.pmod(F.col("pick"), F.lit(4)) == 0
-    model = GBTClassifier(featuresCol="vector", maxIter=6, maxDepth=4, seed=7).fit(rows.where(~apart))
-    scored = model.transform(rows.where(apart)).withColumn("score", vector_to_array("probability")[1])
+    return _fit(_examples(docs, text).union(_examples(samples, "text")), precision)
+
+
+def _fit(examples: DataFrame, precision: float) -> SpanModel:
+    """Fit on every example.  Those with equal features are one row with their number as its weight."""
+    alike = ["kind", "label", "apart", "features"]
+    counted = examples.withColumn("apart", F.pmod("pick", F.lit(4)) == 0).groupBy(*alike).agg(F.count("*").cast("double").alias("n"))
+    counted = materialize(counted.orderBy(*alike))
+    named = counted.select("kind", "label", "apart", "n", *[F.col("features")[i].alias(f) for i, f in enumerate(FEATURES)])
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(named).cache()
+    model = GBTClassifier(featuresCol="vector", weightCol="n", maxIter=6, maxDepth=4, seed=7).fit(rows.where("not apart"))
+    scored = model.transform(rows.where("apart")).withColumn("score", vector_to_array("probability")[1])
     steps = [x / 20 for x in range(10, 20)]
-    shares = [F.avg(F.when(F.col("score") >= step, F.col("label"))) for step in steps]
+    shares = [F.sum(F.when(F.col("score") >= s, F.col("label") * F.col("n"))) / F.sum(F.when(F.col("score") >= s, F.col("n"))) for s in steps]
     thresholds = {}
     for kind, *kept in scored.groupBy("kind").agg(*shares).collect():
         good = [step for step, share in zip(steps, kept) if share is not None and share >= precision]

@@ -59,3 +59,13 @@ def test_large_groups_of_copies(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(table, max_bits=0).collect()}
     assert got == {i: 1 if i % 3 else i for i, _ in rows}
+
+
+def test_thresholds_follow_every_example(spark):
+    # Invented texts; many more examples that look like their addresses, the last fifth of them none.
+    known = personal_data._examples(spark.createDataFrame(personal_data._sample_texts(), "text string"), "text").cache()
+    address = known.where("kind = 'ip' and label = 1").select("kind", "features").limit(1)
+    many = spark.range(25_000).selectExpr("double(id < 20000) as label", "id * 4 - pow(2, 62) as pick").crossJoin(address)
+    many = many.select("kind", "label", F.col("pick").cast("long"), "features")
+    assert "ip" in personal_data._fit(known.union(many.where("label = 1")), 0.99).thresholds
+    assert "ip" not in personal_data._fit(known.union(many), 0.99).thresholds
