@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keelson.llm import near_duplicates, personal_data, secret_scan
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -69,3 +70,21 @@ def test_thresholds_follow_every_example(spark):
     many = many.select("kind", "label", F.col("pick").cast("long"), "features")
     assert "ip" in personal_data._fit(known.union(many.where("label = 1")), 0.99).thresholds
     assert "ip" not in personal_data._fit(known.union(many), 0.99).thresholds
+
+
+def test_the_corpus_stage_learns_from_every_example(spark, monkeypatch):
+    # Invented addresses; each gives two examples, three quarters of which train the trees.
+    addresses = " ".join(f"user{i}@mail.example.org" for i in range(150))
+    docs = spark.range(110).select(F.col("id").alias("doc_id"), F.lit(addresses).alias("text"))
+    trained = []
+
+    class Counted(personal_data.GBTClassifier):
+        def fit(self, rows):
+            trained.append(rows.agg(F.sum("n")).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Counted)
+    clean = corpus_pipeline.replace_personal_data(spark, docs, "")
+    assert clean.where(F.col("text") == " ".join(["[EMAIL]"] * 150)).count() == 110
+    examples = personal_data._examples(docs, "text").where("pmod(pick, 4) != 0").count()
+    assert trained[0] > examples > 20_000
