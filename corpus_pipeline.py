@@ -19,9 +19,12 @@ QUALITY_KEPT = 0.7
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose quality score is below the limit, each judged by its own text."""
+    """Drop the documents whose quality score is below the limit, each judged by its own text.
+
+    The scores learn from all labels.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    scores = quality.quality_scores(rows, spark.read.parquet(table_path(sf_dir, "labels")), keep=["row"])
+    scores = quality.quality_scores(rows, spark.read.parquet(table_path(sf_dir, "labels")), keep=["row"], hold_out=False)
     return scores.where(F.col("score") >= QUALITY_KEPT).select("row.*")
 
 

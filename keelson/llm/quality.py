@@ -78,6 +78,12 @@ class QualityModel:
     def raw(self, rows: np.ndarray) -> np.ndarray:
         return self.expanded(rows) @ self.weights
 
+    def solve(self, system: np.ndarray, ridge: float) -> np.ndarray:
+        """The ridge weights of summed normal equations."""
+        features = len(self.phases)
+        left = system[:, :-1] + ridge * max(system[-1, -2], 1.0) * np.diag([1.0] * features + [0.0]) / features
+        return np.linalg.lstsq(left, system[:, -1], rcond=None)[0]
+
     def score(self, rows: np.ndarray) -> np.ndarray:
         return np.interp(self.raw(rows), self.steps, self.levels)
 
@@ -104,8 +110,9 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on rows (key, ``statistics``, ``quality``).
 
-    Four fifths set the weights, the rest the calibration.  Without labelled
-    rows every score is 0.5.
+    Every row counts for the weights and for the calibration.  To calibrate,
+    each half of the rows is scored by weights that only the other half set.
+    Without labelled rows every score is 0.5.
     """
     known = labelled.where("quality is not null")
     stats = [F.col("statistics")[i] for i in range(STATISTICS)]
@@ -114,26 +121,27 @@ def fit_quality(
         return QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS), features, width, seed)
     mean, spread = np.array(scale[1 : STATISTICS + 1]), np.array(scale[STATISTICS + 1 :])
     model = QualityModel(mean, np.maximum(spread, 1e-6), features, width, seed)
-    calibrates = fold(F.concat(F.lit("c"), F.col(key)), 5) == 0
+    halves = known.select("statistics", "quality", fold(F.concat(F.lit("c"), F.col(key)), 2).cast("int").alias("half"))
 
     def equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((features + 1, features + 2))
+        totals = np.zeros((2, features + 1, features + 2))
         for batch in batches:
-            x = model.expanded(_stacked(batch["statistics"]))
-            total += x.T @ np.hstack([x, batch["quality"].to_numpy(float)[:, None]])
-        yield pd.DataFrame({"line": np.arange(features + 1), "sums": list(total)})
+            for half, rows in batch.groupby("half"):
+                x = model.expanded(_stacked(rows["statistics"]))
+                totals[half] += x.T @ np.hstack([x, rows["quality"].to_numpy(float)[:, None]])
+        yield pd.DataFrame({"line": np.arange(2 * (features + 1)), "sums": list(totals.reshape(-1, features + 2))})
 
-    parts = known.where(~calibrates).select("statistics", "quality").mapInPandas(equations, "line int, sums array<double>")
+    parts = halves.mapInPandas(equations, "line int, sums array<double>")
     sums = parts.groupBy("line").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-    system = np.array([r["sums"] for r in sums.orderBy("line").collect()])
-    left = system[:, :-1] + ridge * max(system[-1, -2], 1.0) * np.diag([1.0] * features + [0.0]) / features
-    model.weights = np.linalg.lstsq(left, system[:, -1], rcond=None)[0]
+    systems = np.array([r["sums"] for r in sums.orderBy("line").collect()]).reshape(2, features + 1, features + 2)
+    model.weights = model.solve(systems.sum(axis=0), ridge)
+    others = np.stack([model.solve(system, ridge) for system in systems[::-1]])
 
     @F.pandas_udf("double")
-    def raw(rows: pd.Series) -> pd.Series:
-        return pd.Series(model.raw(_stacked(rows)))
+    def raw(rows: pd.Series, half: pd.Series) -> pd.Series:
+        return pd.Series((model.expanded(_stacked(rows)) * others[half.to_numpy(int)]).sum(axis=1))
 
-    binned = known.where(calibrates).select(F.round(raw("statistics"), 2).alias("at"), "quality")
+    binned = halves.select(F.round(raw("statistics", "half"), 2).alias("at"), "quality")
     curve = binned.groupBy("at").agg(F.avg("quality"), F.count("*")).orderBy("at").collect()
     if curve:
         at, share, count = np.array(curve, dtype=float).T
@@ -142,12 +150,18 @@ def fit_quality(
 
 
 def quality_scores(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", keep: Sequence[str] = ()
+    docs: DataFrame,
+    labels: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    keep: Sequence[str] = (),
+    hold_out: bool = True,
 ) -> DataFrame:
     """Key and quality ``score`` (0 to 1) of every row of ``docs``, with its columns named in ``keep``.
 
     The texts are read once; fitting and scoring use the table of their
-    statistics.  Labels of the held-out quarter are never read.
+    statistics.  Labels of the held-out quarter are not read, so that the scores
+    can be measured on them; without ``hold_out`` the scores learn from all labels.
     """
 
     @F.pandas_udf("array<double>")
@@ -156,7 +170,7 @@ def quality_scores(
             yield pd.Series([statistics(t) for t in texts])
 
     table = materialize(docs.select(key, *keep, described(text).alias("statistics")))
-    known = labels.where(~held_out(F.col(key))).select(key, "quality")
+    known = (labels.where(~held_out(F.col(key))) if hold_out else labels).select(key, "quality")
     model = fit_quality(table.select(key, "statistics").join(known, key), key=key)
 
     @F.pandas_udf("double")

@@ -9,6 +9,7 @@ import corpus_pipeline
 from pyspark.sql import functions as F
 
 from keelson.llm import decontamination, language, near_duplicates, toxicity
+from keelson.llm.labelled import held_out
 from tests.llm.test_corpus import prose
 
 
@@ -93,6 +94,16 @@ def test_rare_letters_and_long_texts(spark):
     assert all(r["lang"] == r["lang_pred"] for r in found.collect())
 
 
+def test_quality_stage_learns_from_all_labels(spark, tmp_path):
+    texts = [(i, prose(i) if i % 3 else "$$$ %%% " * 40 + str(i)) for i in range(1200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i, _ in texts], "doc_id long, quality int")
+    # All labels there are belong to the quarter that measurements hold out.
+    labels.where(held_out(F.col("doc_id"))).write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.keep_good_text(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, _ in texts if i % 3]
+
+
 def test_pipeline_keeps_clean_rows(spark, tmp_path):
     # Some good texts hold an invented address.
     good = [(i, prose(i) + " ann.lee@mail.example.org" * (i % 5 == 0)) for i in range(200)]
