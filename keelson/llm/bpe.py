@@ -30,6 +30,7 @@ from keelson.context import table_path
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPECIAL = {"<|endoftext|>": 50256}
 LEAF = 16_384
+_TEXTS_HELD = 1_000
 _SPECIALS = re.compile("(" + "|".join(map(re.escape, SPECIAL)) + ")")
 
 
@@ -128,7 +129,10 @@ def with_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFra
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([np.array(encoder(vocabulary).encode(t or ""), np.int32) for t in texts], dtype=object)
+            # Ids take more memory than their text, so few texts' ids are held at once.
+            for i in range(0, len(texts), _TEXTS_HELD):
+                part = texts.iloc[i : i + _TEXTS_HELD]
+                yield pd.Series([np.array(encoder(vocabulary).encode(t or ""), np.int32) for t in part], dtype=object)
 
     return docs.withColumn("ids", encode(text))
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.context import materialize, table_path
+from keelson.llm.few_keys import with_near_keys, without_keys
 from keelson.llm.words import with_shingles
 
 RADIUS = 15
@@ -104,7 +105,7 @@ def benchmark_matches(
     start = F.greatest(F.least(F.col("place") - F.col("at"), F.col("n") - F.col("size")), F.lit(0))
     windows = materialize(spread.join(seeds, "shingle").select("_key", "size", start.alias("start")).distinct())
 
-    held = texts.join(windows.select(F.col("_key").alias("_held")).distinct(), F.col("_key").eqNullSafe(F.col("_held")), "left_semi")
+    held = with_near_keys(texts, "_key", windows.select("_key"))
     per_doc = windows.groupBy(F.col("_key").alias("_held")).agg(F.collect_set(F.struct("start", "size")).alias("_windows"))
     cut = with_shingles(held, F.col("_text"), "_all").drop("_text").join(per_doc, F.col("_key").eqNullSafe(F.col("_held")))
     cut = cut.select("_key", F.explode_outer(F.transform("_windows", partial(_window, F.col("_all")))).alias("w")).select("_key", "w.*")
@@ -132,8 +133,8 @@ def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "t
     """
     rows = docs.select(F.struct("*").alias("row"), F.sha2(text, 256).alias("digest"))
     texts = docs.select(F.sha2(text, 256).alias("digest"), F.col(text).alias("text"))
-    found = benchmark_matches(texts, benchmark, key="digest").select("digest").distinct()
-    return rows.join(found, "digest", "left_anti").select("row.*")
+    found = materialize(benchmark_matches(texts, benchmark, key="digest").select("digest").distinct())
+    return without_keys(rows, "digest", found).select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

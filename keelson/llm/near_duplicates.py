@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from keelson.context import materialize, table_path
 from keelson.llm.components import connected_components
+from keelson.llm.few_keys import looked_up, without_keys
 
 SEED = 42
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -107,18 +108,6 @@ def fingerprint_links(prints: DataFrame, max_bits: int, name: str = "simhash") -
     return left.join(right, ["no", "part"]).where((F.col("a") < F.col("b")) & near).select("a", "b")
 
 
-def _looked_up(rows: DataFrame, table: DataFrame, key: str, total: int) -> DataFrame:
-    """Join ``rows`` with ``table``, which holds each key once and in ``n`` how many rows have it.
-
-    Keys of more than a thousandth of the ``total`` rows, fewer than a
-    thousand, are broadcast, so their rows stay where they are.
-    """
-    frequent = F.col("n") * 1000 > total
-    hot, others = F.broadcast(table.where(frequent)), table.where(~frequent)
-    cold = rows.join(hot, key, "left_anti").join(others, key)
-    return rows.join(hot, key).unionByName(cold).drop("n")
-
-
 def near_duplicate_groups(
     docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -136,9 +125,9 @@ def near_duplicate_groups(
         distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
     )
     ids = linked.groupBy("root").agg(F.min("smallest").alias("component_id"), F.count("*").alias("n"))
-    labels = _looked_up(linked.select("root", "simhash", F.col("n").alias("copies")), ids, "root", linked.count())
+    labels = looked_up(linked.select("root", "simhash", F.col("n").alias("copies")), ids, "root", linked.count())
     labels = materialize(labels.select("simhash", "component_id", F.col("copies").alias("n")))
-    return _looked_up(prints, labels, "simhash", prints.count()).select(key, "simhash", "component_id")
+    return looked_up(prints, labels, "simhash", prints.count()).select(key, "simhash", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4, key: str = "doc_id") -> DataFrame:
@@ -150,8 +139,8 @@ def keep_one_per_group(docs: DataFrame, words_per_shingle: int = 4, max_bits: in
     order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
     rows = materialize(docs.select(F.struct("*").alias("row"), order.alias("order")))
     groups = near_duplicate_groups(rows.select("order", "row.text"), words_per_shingle, max_bits, "order")
-    kept = groups.where("order = component_id").select(F.col("order.row").alias("kept"))
-    return rows.join(kept, F.col("order.row") == F.col("kept"), "left_semi").select("row.*")
+    repeats = materialize(groups.where("order != component_id").select("order.row"))
+    return without_keys(rows.select(F.col("row").alias("kept"), "order.row"), "row", repeats).select("kept.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
