@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from keelson.context import materialize, table_path
 from keelson.llm.components import connected_components
+from keelson.llm.few_keys import looked_up, with_near_keys, without_keys
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _BAND_GROWTH = 4
@@ -189,6 +190,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (sizes - shared)).select("a", "b")
 
 
+def _near_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their short sketches don't rule out; whole sets are fetched for these alone."""
+    both = pairs.join(sets.select(F.col("node").alias("a"), _bits("one")), "a").join(sets.select(F.col("node").alias("b"), _bits("other")), "b")
+    return both.where(_near("one", "other", percent)).select("a", "b")
+
+
 def _ordered(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
@@ -211,9 +218,13 @@ def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     held = sets.join(_nodes(members, "node"), "node", "left_semi")
     alone = held.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = alone.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
-    bits = F.struct(F.size("shingles").alias("n"), *[F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH_WORDS)]).alias("set")
     able = held.join(own, "node", "left").where(100 * (F.size("shingles") - F.coalesce("own", F.lit(0))) >= percent * F.size("shingles"))
-    return materialize(members.join(able.select("node", bits), "node"))
+    return materialize(members.join(able.select("node", _bits("set")), "node"))
+
+
+def _bits(name: str) -> Column:
+    """The size of a set with its short sketch."""
+    return F.struct(F.size("shingles").alias("n"), *[F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH_WORDS)]).alias(name)
 
 
 def _near(one: str, other: str, percent: int) -> Column:
@@ -252,16 +263,21 @@ def overlap_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("body"))
     common = spark.sparkContext.broadcast(common_shingles(texts, words_per_shingle))
     rows = materialize(_sketched(texts, words_per_shingle, percent, common).withColumn("row", F.monotonically_increasing_id()))
-    nodes = materialize(rows.where("n > 0").groupBy("name").agg(F.min("row").alias("node"), F.min("key").alias("smallest")))
-    distinct = rows.join(nodes.select("node"), F.col("row") == F.col("node"), "left_semi").withColumnRenamed("row", "node")
+    nodes = materialize(rows.where("n > 0").groupBy("name").agg(F.min("row").alias("node"), F.min("key").alias("smallest"), F.count("*").alias("n")))
+    worded = rows.where("n > 0")
+    first = looked_up(worded.select("row", "name"), nodes.where("n > 1").select("name", "node", "n"), "name", rows.count())
+    repeats = materialize(first.where("row != node").select("row"))
+    distinct = without_keys(worded, "row", repeats).withColumnRenamed("row", "node")
     meetings = materialize(_meetings(distinct))
 
     named = rows.select(F.col("row").alias("node"), F.col("key").alias("of_key"), F.col("body").alias("of_body"))
     where = materialize(named.join(_nodes(meetings, "node", "pivot"), "node", "left_semi"))
-    found = texts.join(where, F.col("key").eqNullSafe(F.col("of_key")) & (F.col("body") == F.col("of_body")))
+    likely = with_near_keys(texts, "body", where.select("of_body"))
+    found = likely.join(where, F.col("key").eqNullSafe(F.col("of_key")) & (F.col("body") == F.col("of_body")))
     sets = materialize(_with_sets(found.select("node", "text").dropDuplicates(["node"]), words_per_shingle))
 
-    links = materialize(_similar(meetings.select(*_ordered("node", "pivot")).distinct(), sets, percent))
+    met = _near_pairs(meetings.select(*_ordered("node", "pivot")).distinct(), sets, percent)
+    links = materialize(_similar(met, sets, percent))
     roots = connected_components(links)
     for further in (_to_pivots, _unconnected):
         members = _linkable(_open(meetings, roots), sets, percent)
