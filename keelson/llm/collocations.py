@@ -1,18 +1,18 @@
 """Phrases whose words keep company far more often than their parts appear.
 
-Only the longest windows are counted: every word occurrence opens one window
-of itself and the three words after it, padded where a piece of text ends.
-The counts of all shorter phrases are sums over these windows, which one
-ROLLUP over the window's word columns gives for every prefix at once.
-
-Most windows begin with a pair of words that is too rare to matter.  Tasks
-count their windows before the shuffle; a pair that is frequent in one task is
-known to be frequent, and the other pairs are added up over all tasks first.
-Windows of pairs that stay rare count for their first word alone.
+Words and pairs of words are counted first.  A longer phrase can be frequent
+only if every pair in it is, so a second pass over the texts counts just the
+phrases of three and four words whose pairs are all frequent.  It tells them by
+a table of bits: every frequent pair sets one.  A rare pair that shares a bit
+adds rows to count, but never changes a count.
+
+Tasks count the phrases of a large stretch of text before the shuffle and send
+them in parts, each a share of all possible phrases.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +26,10 @@ from keelson.context import materialize, table_path
 # Capital letters to small ones, ends of pieces to full stops, tabs to spaces.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 _CHUNK = 1 << 24
-_SPREAD = 997
-_WINDOWS = "lang string, head string, tails string, part int, n bigint"
+_PART_BITS = 14
+_MOST_PAIR_BITS = 27
+# Below 2^31, so that its product with a 32-bit checksum fits a long.
+_MIX = 1_500_450_271
 
 
 def _words(text: str) -> tuple[pa.Array, np.ndarray]:
@@ -37,59 +39,65 @@ def _words(text: str) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy().astype(np.int64)
 
 
-def _pairs(words: pa.Array, pairs: np.ndarray) -> pa.Array:
-    """Pairs of word numbers as text; padding is an empty word."""
-    first, second = np.divmod(pairs, len(words))
-    return pc.binary_join_element_wise(words.take(pa.array(first)), words.take(pa.array(second)), b" ")
+class Phrases:
+    """Distinct phrases with their checksums and counts, and the number of the phrase at each place."""
 
+    def __init__(self, texts: pa.Array, sums: np.ndarray, at: np.ndarray, n: np.ndarray):
+        self.texts, self.sums, self.at, self.n = texts, sums, at, n
 
-def count_windows(lang: str, text: str, least: int) -> Iterator[pa.RecordBatch]:
-    """The windows of a text: a row for each first pair of words, with the last pairs and their counts.
+    def longer(self, words: Phrases, places: np.ndarray | slice, following: np.ndarray) -> Phrases:
+        """The phrases at ``places``, each with the word that follows it there."""
+        found, at, n = np.unique(self.at[places] * len(words.texts) + following, return_inverse=True, return_counts=True)
+        before, word = np.divmod(found, len(words.texts))
+        texts = pc.binary_join_element_wise(self.texts.take(pa.array(before)), words.texts.take(pa.array(word)), b" ")
+        return Phrases(texts, self.sums[before] * np.uint64(_MIX) + words.sums[word], at, n)
 
-    ``part`` 0 holds pairs that are rare in this text, and how often frequent
-    pairs occur in it (``tails`` null).  The other parts need no check: the
-    windows of frequent pairs, and all others by their first word alone.
+    def rows(self, lang: str) -> pa.RecordBatch:
+        """One row for each part: its phrases in lines, with their counts where these are above one."""
+        part = (self.sums * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _PART_BITS)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        order = order[self.n[order] > 0]
+        parts, starts = np.unique(part[order], return_index=True)
+        texts, n = self.texts.take(pa.array(order)), pa.array(self.n[order])
+        counted = pc.binary_join_element_wise(texts, n.cast(pa.string()).cast(pa.binary()), b"\t")
+        lines = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)).astype(np.int32)), pc.if_else(pc.greater(n, 1), counted, texts))
+        columns = [pa.array([lang] * len(parts), pa.string()), pa.array(parts), pc.binary_join(lines, b"\n").cast(pa.string())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "part", "phrases"])
+
+
+def count_phrases(lang: str, text: str, frequent: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """The phrases of a text: all of one and two words, or with a table of ``frequent`` pairs those of three and four.
+
+    The empty phrase counts all words.
     """
-    words, numbers = _words(text)
-    stop = pc.index(words, b".").as_py()
-    pad = len(words)
-    words = pa.concat_arrays([words, pa.array([b""], pa.binary())])
-    row = np.concatenate([numbers, np.full(3, stop)])
-    first, second, third, fourth = row[:-3], row[1:-2].copy(), row[2:-1].copy(), row[3:].copy()
-    ended = second == stop
-    alone = np.bincount(first[ended & (first != stop)], minlength=pad)
-    opens = (first != stop) & ~ended
-    ended = third == stop
-    third[ended] = pad
-    ended |= fourth == stop
-    fourth[ended] = pad
-    heads, head = np.unique((first * len(words) + second)[opens], return_inverse=True)
-    tails, tail = np.unique((third * len(words) + fourth)[opens], return_inverse=True)
-    windows, n = np.unique(head * max(len(tails), 1) + tail, return_counts=True)
-    head, tail = np.divmod(windows, max(len(tails), 1))
-    starts = np.searchsorted(head, np.arange(len(heads) + 1)).astype(np.int32)
-    seen = np.add.reduceat(n, starts[:-1]) if len(heads) else n
-
-    tail_text = _pairs(words, tails).take(pa.array(tail))
-    counted = pc.binary_join_element_wise(tail_text, pa.array(n).cast(pa.string()).cast(pa.binary()), b"\t")
-    tail_text = pc.if_else(pa.array(n > 1), counted, tail_text)
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts), tail_text), b"\n").cast(pa.string())
-
-    def rows(head: np.ndarray, tails: pa.Array, part: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array([lang] * len(n), pa.string()), _pairs(words, head).cast(pa.string()), tails, pa.array(part.astype(np.int32)), pa.array(n)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "head", "tails", "part", "n"])
-
-    sure = seen >= least
-    yield rows(heads, joined, np.where(sure, 1 + np.arange(len(heads)) % _SPREAD, 0), seen)
-    yield rows(heads[sure], pa.nulls(int(sure.sum()), pa.string()), np.zeros(int(sure.sum())), seen[sure])
-    alone = alone + np.bincount(heads[~sure] // len(words), weights=seen[~sure], minlength=pad).astype(np.int64)
-    openers = np.flatnonzero(alone)
-    by_count = pa.array(alone[openers]).cast(pa.string())
-    yield rows(openers * len(words) + pad, pc.binary_join_element_wise(" ", by_count, "\t"), np.ones(len(openers)), alone[openers])
-
-
-def _counted(docs: DataFrame, least: int) -> DataFrame:
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    distinct, row = _words(text)
+    stop = pc.index(distinct, b".").as_py()
+    sums = np.fromiter(map(zlib.crc32, distinct.to_pylist()), np.uint64, len(distinct))
+    n = np.bincount(row, minlength=len(distinct))
+    n[stop] = 0
+    words = Phrases(distinct, sums, row, n)
+    pairs = np.flatnonzero((row[:-1] != stop) & (row[1:] != stop))
+    if frequent is None:
+        yield Phrases(pa.array([b""]), np.zeros(1, np.uint64), row[:0], np.array([n.sum()])).rows(lang)
+        yield words.rows(lang)
+        yield words.longer(words, pairs, row[pairs + 1]).rows(lang)
+        return
+    bit = (sums[row[pairs]] * np.uint64(_MIX) + sums[row[pairs + 1]]).astype(np.int64) % (64 * len(frequent))
+    known = np.zeros(len(row) + 2, bool)
+    known[pairs[(frequent[bit >> 6] >> (bit & 63)) & 1 == 1]] = True
+    places = np.flatnonzero(known[:-1] & known[1:])
+    three = words.longer(words, places, row[places + 1]).longer(words, slice(None), row[places + 2])
+    yield three.rows(lang)
+    further = np.flatnonzero(known[places + 2])
+    yield three.longer(words, further, row[places[further] + 3]).rows(lang)
+
+
+def _counted(docs: DataFrame, least: int, frequent: np.ndarray | None = None) -> DataFrame:
+    """(lang, phrase, n): the phrases that ``count_phrases`` finds ``least`` times in all texts, and the empty one."""
+    table = None if frequent is None else docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None if table is None else table.value
         waiting: dict[str, list[str]] = {}
         size = 0
         for batch in batches:
@@ -98,12 +106,30 @@ def _counted(docs: DataFrame, least: int) -> DataFrame:
                 size += len(text)
                 if size >= _CHUNK:
                     for name, texts in waiting.items():
-                        yield from count_windows(name, " . ".join(texts) + " .", least)
+                        yield from count_phrases(name, " . ".join(texts) + " .", known)
                     waiting, size = {}, 0
         for name, texts in waiting.items():
-            yield from count_windows(name, " . ".join(texts) + " .", least)
+            yield from count_phrases(name, " . ".join(texts) + " .", known)
 
-    return docs.mapInArrow(windows, _WINDOWS)
+    parts = docs.mapInArrow(phrases, "lang string, part int, phrases string").repartition("part")
+    each = parts.select("lang", "part", F.explode(F.split("phrases", "\n")).alias("line"))
+    n = F.when(F.contains("line", F.lit("\t")), F.substring_index("line", "\t", -1).cast("long")).otherwise(F.lit(1))
+    lines = each.select("lang", "part", F.substring_index("line", "\t", 1).alias("phrase"), n.alias("n"))
+    # The part follows from the phrase; naming it keeps the rows where they are.
+    summed = lines.groupBy("part", "lang", "phrase").agg(F.sum("n").alias("n"))
+    return summed.where((F.col("n") >= least) | (F.col("phrase") == "")).select("lang", "phrase", "n")
+
+
+def _pair_table(pairs: DataFrame) -> np.ndarray:
+    """A table of bits, 16 MB at most, in which every pair of words sets one."""
+    size = 1 << min(max((16 * pairs.count()).bit_length(), 12), _MOST_PAIR_BITS)
+    first, second = (F.crc32(F.substring_index("phrase", " ", side)) for side in (1, -1))
+    bit = (first * _MIX + second) % size
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    found = pairs.select(F.shiftright(bit, 6).alias("place"), one.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(size >> 6, np.int64)
+    table[found.column("place").to_numpy()] = found.column("bits").to_numpy()
+    return table
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -111,27 +137,10 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
 
     The row without words holds the number of word occurrences.
     """
-    counted = _counted(docs, least)
-    everywhere = F.sum("n").over(Window.partitionBy("lang", "head", "part"))
-    known = counted.withColumn("seen", everywhere).where(F.col("tails").isNotNull() & ((F.col("part") > 0) | (F.col("seen") >= least)))
-    # A pair that is rare in a text but frequent in all no longer counts for its first word alone.
-    undone = F.when(F.col("part") == 0, F.array(F.concat(F.lit("\t"), -F.col("n")))).otherwise(F.array().cast("array<string>"))
-    each = known.select("lang", F.split("head", " ").alias("head"), F.explode(F.concat(F.split("tails", "\n"), undone)).alias("tail"))
-    tail = F.split(F.split("tail", "\t")[0], " ")
-    single = F.col("tail").startswith("\t")
-    windows = each.select(
-        "lang",
-        F.col("head")[0].alias("w1"),
-        F.when(single, "").otherwise(F.col("head")[1]).alias("w2"),
-        tail[0].alias("w3"),
-        F.when(single, "").otherwise(F.get(tail, F.lit(1))).alias("w4"),
-        F.coalesce(F.get(F.split("tail", "\t"), F.lit(1)).cast("long"), F.lit(1)).alias("n"),
-    )
-    summed = windows.rollup("lang", "w1", "w2", "w3", "w4").agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
-    words = F.filter(F.array("w1", "w2", "w3", "w4"), lambda w: w.isNotNull())
-    counts = summed.where((F.col("left_out") < 31) & ((F.col("n") >= least) | (F.col("left_out") == 15))).select("lang", words.alias("words"), "n")
-    # A sum over a padded column repeats the shorter phrase.
-    return counts.where(~F.array_contains("words", ""))
+    short = materialize(_counted(docs, least))
+    pairs = short.where(F.contains("phrase", F.lit(" ")))
+    counts = short.unionByName(_counted(docs, least, _pair_table(pairs)))
+    return counts.select("lang", F.array_remove(F.split("phrase", " "), "").alias("words"), "n")
 
 
 def _text(words: Column) -> Column:

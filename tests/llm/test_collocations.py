@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from keelson.llm.collocations import collocations
+from keelson.llm.collocations import _pair_table, collocations, count_phrases
 
 SCHEMA = "doc_id long, text string, lang string, n long, phrase string"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -74,3 +75,22 @@ def test_ranking_stops_at_the_limit(spark, texts):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_phrases_of_rare_pairs_are_not_counted():
+    rng = random.Random(3)
+    text = " ".join(f"w{rng.randrange(5000)}" + " new york city hall" * (i % 9 == 0) for i in range(20_000))
+
+    def lines(frequent):
+        return [line for rows in count_phrases("en", text, frequent) for part in rows.column("phrases").to_pylist() for line in part.split("\n")]
+
+    assert lines(np.zeros(64, np.int64)) == []
+    everything = lines(np.full(64, -1))
+    assert len(everything) > 40_000 and {len(line.split("\t")[0].split(" ")) for line in everything} == {3, 4}
+
+
+def test_pairs_set_their_own_bits(spark):
+    pairs = spark.createDataFrame([("en", p, 40) for p in ("new york", "york city", "city hall", "é 日本")], "lang string, phrase string, n long")
+    text = "a new york city hall b new york a city hall é 日本 c"
+    found = [line for rows in count_phrases("en", text, _pair_table(pairs)) for part in rows.column("phrases").to_pylist() for line in part.split("\n")]
+    assert {"new york city", "york city hall", "new york city hall"} <= set(found) and len(found) < 8
