@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keelson.context import materialize, table_path
 from keelson.llm.few_keys import with_near_keys, without_keys
-from keelson.llm.words import with_shingles
+from keelson.llm.words import let, shingles, with_shingles
 
 RADIUS = 15
 SIMILARITY = 0.8
@@ -107,8 +107,10 @@ def benchmark_matches(
 
     held = with_near_keys(texts, "_key", windows.select("_key"))
     per_doc = windows.groupBy(F.col("_key").alias("_held")).agg(F.collect_set(F.struct("start", "size")).alias("_windows"))
-    cut = with_shingles(held, F.col("_text"), "_all").drop("_text").join(per_doc, F.col("_key").eqNullSafe(F.col("_held")))
-    cut = cut.select("_key", F.explode_outer(F.transform("_windows", partial(_window, F.col("_all")))).alias("w")).select("_key", "w.*")
+    # Texts are shorter than their shingles, so these are made after the join.
+    found = held.join(per_doc, F.col("_key").eqNullSafe(F.col("_held")))
+    cut = let(shingles(F.col("_text")), lambda made: F.transform("_windows", partial(_window, made)))
+    cut = found.select("_key", F.explode_outer(cut).alias("w")).select("_key", "w.*")
     printed = materialize(cut.withColumn("print", simhash(F.col("window"))))
     # A passage that many documents share is looked up once.
     near = near_fingerprints(printed.select("size", "print").distinct(), items.select("size", "print").distinct())

@@ -114,14 +114,15 @@ def fit_quality(
     each half of the rows is scored by weights that only the other half set.
     Without labelled rows every score is 0.5.
     """
-    known = labelled.where("quality is not null")
+    half = fold(F.concat(F.lit("c"), F.col(key)), 2).cast("int").alias("half")
+    # Three passes read these rows; written once, they are joined with their labels once.
+    known = materialize(labelled.where("quality is not null").select("statistics", "quality", half))
     stats = [F.col("statistics")[i] for i in range(STATISTICS)]
     scale = known.agg(F.count("*"), *map(F.avg, stats), *map(F.stddev_pop, stats)).first()
     if not scale[0]:
         return QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS), features, width, seed)
     mean, spread = np.array(scale[1 : STATISTICS + 1]), np.array(scale[STATISTICS + 1 :])
     model = QualityModel(mean, np.maximum(spread, 1e-6), features, width, seed)
-    halves = known.select("statistics", "quality", fold(F.concat(F.lit("c"), F.col(key)), 2).cast("int").alias("half"))
 
     def equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros((2, features + 1, features + 2))
@@ -131,7 +132,7 @@ def fit_quality(
                 totals[half] += x.T @ np.hstack([x, rows["quality"].to_numpy(float)[:, None]])
         yield pd.DataFrame({"line": np.arange(2 * (features + 1)), "sums": list(totals.reshape(-1, features + 2))})
 
-    parts = halves.mapInPandas(equations, "line int, sums array<double>")
+    parts = known.mapInPandas(equations, "line int, sums array<double>")
     sums = parts.groupBy("line").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
     systems = np.array([r["sums"] for r in sums.orderBy("line").collect()]).reshape(2, features + 1, features + 2)
     model.weights = model.solve(systems.sum(axis=0), ridge)
@@ -141,7 +142,7 @@ def fit_quality(
     def raw(rows: pd.Series, half: pd.Series) -> pd.Series:
         return pd.Series((model.expanded(_stacked(rows)) * others[half.to_numpy(int)]).sum(axis=1))
 
-    binned = halves.select(F.round(raw("statistics", "half"), 2).alias("at"), "quality")
+    binned = known.select(F.round(raw("statistics", "half"), 2).alias("at"), "quality")
     curve = binned.groupBy("at").agg(F.avg("quality"), F.count("*")).orderBy("at").collect()
     if curve:
         at, share, count = np.array(curve, dtype=float).T
@@ -159,8 +160,8 @@ def quality_scores(
 ) -> DataFrame:
     """Key and quality ``score`` (0 to 1) of every row of ``docs``, with its columns named in ``keep``.
 
-    The texts are read once; fitting and scoring use the table of their
-    statistics.  Labels of the held-out quarter are not read, so that the scores
+    Fitting uses a table of the texts' statistics, and so does scoring unless
+    columns are kept: these are read again with the texts, not copied.  Labels of the held-out quarter are not read, so that the scores
     can be measured on them; without ``hold_out`` the scores learn from all labels.
     """
 
@@ -169,15 +170,16 @@ def quality_scores(
         for texts in batches:
             yield pd.Series([statistics(t) for t in texts])
 
-    table = materialize(docs.select(key, *keep, described(text).alias("statistics")))
+    rows = docs.select(key, *keep, described(text).alias("statistics"))
+    table = materialize(rows.select(key, "statistics"))
     known = (labels.where(~held_out(F.col(key))) if hold_out else labels).select(key, "quality")
-    model = fit_quality(table.select(key, "statistics").join(known, key), key=key)
+    model = fit_quality(table.join(known, key), key=key)
 
     @F.pandas_udf("double")
     def score(rows: pd.Series) -> pd.Series:
         return pd.Series(np.clip(model.score(_stacked(rows)), 0, 1))
 
-    return table.select(key, *keep, score("statistics").alias("score"))
+    return (rows if keep else table).select(key, *keep, score("statistics").alias("score"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,3 +22,16 @@ def test_keys_that_share_a_bit_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(few_keys, "_WORDS", 1)
     left = few_keys.without_keys(spark.range(1000), "id", spark.range(0, 1000, 10).withColumnRenamed("id", "key"))
     assert left.count() == 900 and left.where(F.col("id") % 10 == 0).count() == 0
+
+
+def test_rows_to_drop_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(few_keys, "_WORDS", 1 << 10)
+    reads = []
+    monkeypatch.setattr(few_keys, "with_near_keys", lambda *given, near=few_keys.with_near_keys, **more: reads.append(near(*given, **more)) or reads[-1])
+    rows = spark.range(20_000).withColumn("text", F.lit("long text"))
+    left = few_keys.without_keys(rows, "id", spark.range(0, 20_000, 10).withColumnRenamed("id", "key"))
+    assert left.count() == 18_000
+    # Of the keys alone many are compared, of whole rows only those that two tables leave open.
+    keys, whole = reads
+    assert keys.columns == ["id"] and whole.columns == ["id", "text"]
+    assert whole.where(F.col("id") % 10 == 0).count() < 200

@@ -8,7 +8,7 @@ from collections import Counter
 import corpus_pipeline
 from pyspark.sql import functions as F
 
-from keelson.llm import decontamination, language, near_duplicates, toxicity
+from keelson.llm import decontamination, language, near_duplicates, quality, toxicity
 from keelson.llm.labelled import held_out
 from tests.llm.test_corpus import prose
 
@@ -119,3 +119,12 @@ def test_pipeline_keeps_clean_rows(spark, tmp_path):
     ids = Counter(r["doc_id"] for r in result.select("doc_id").collect())
     assert ids == Counter([*range(200), None, None, 302])
     assert result.where(F.size("ids") == 0).count() == 0
+
+
+def test_quality_stage_writes_no_copy_of_the_texts(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(quality, "materialize", lambda rows, write=quality.materialize: written.append(rows.columns) or write(rows))
+    docs = spark.createDataFrame([(i, prose(i)) for i in range(30)], "doc_id long, text string")
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.keep_good_text(spark, docs, str(tmp_path)).columns == docs.columns
+    assert written == [["doc_id", "statistics"], ["statistics", "quality", "half"]]
