@@ -161,8 +161,9 @@ def quality_scores(
     """Key and quality ``score`` (0 to 1) of every row of ``docs``, with its columns named in ``keep``.
 
     Fitting uses a table of the texts' statistics, and so does scoring unless
-    columns are kept: these are read again with the texts, not copied.  Labels of the held-out quarter are not read, so that the scores
-    can be measured on them; without ``hold_out`` the scores learn from all labels.
+    columns are kept: these are read again with the texts, not copied.  Labels
+    of the held-out quarter are not read, so that the scores can be measured on
+    them; without ``hold_out`` the scores learn from all labels.
     """
 
     @F.pandas_udf("array<double>")
@@ -170,8 +171,7 @@ def quality_scores(
         for texts in batches:
             yield pd.Series([statistics(t) for t in texts])
 
-    rows = docs.select(key, *keep, described(text).alias("statistics"))
-    table = materialize(rows.select(key, "statistics"))
+    table = materialize(docs.select(key, described(text).alias("statistics")))
     known = (labels.where(~held_out(F.col(key))) if hold_out else labels).select(key, "quality")
     model = fit_quality(table.join(known, key), key=key)
 
@@ -179,7 +179,16 @@ def quality_scores(
     def score(rows: pd.Series) -> pd.Series:
         return pd.Series(np.clip(model.score(_stacked(rows)), 0, 1))
 
-    return (rows if keep else table).select(key, *keep, score("statistics").alias("score"))
+    # Describes and scores in one function: two in a row would hold two Python processes, each with its texts, per task.
+    @F.pandas_udf("double")
+    def score_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            described_texts = np.array([statistics(t) for t in texts]).reshape(-1, STATISTICS)
+            yield pd.Series(np.clip(model.score(described_texts), 0, 1))
+
+    if keep:
+        return docs.select(key, *keep, score_text(text).alias("score"))
+    return table.select(key, score("statistics").alias("score"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from keelson.llm import decontamination, language, near_duplicates, quality, toxicity
@@ -104,6 +105,16 @@ def test_quality_stage_learns_from_all_labels(spark, tmp_path):
     assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, _ in texts if i % 3]
 
 
+def test_kept_columns_are_scored_by_one_python_process_a_task(spark):
+    docs = spark.createDataFrame([(i, prose(i) if i % 3 else "$$$ %%% " * 40, i) for i in range(300)], "doc_id long, text string, row int")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(300)], "doc_id long, quality int")
+    kept = quality.quality_scores(docs, labels, keep=["row"])
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    plain = {r["doc_id"]: r["score"] for r in quality.quality_scores(docs, labels).collect()}
+    assert {r["doc_id"]: r["score"] for r in kept.collect()} == pytest.approx(plain)
+
+
 def test_pipeline_keeps_clean_rows(spark, tmp_path):
     # Some good texts hold an invented address.
     good = [(i, prose(i) + " ann.lee@mail.example.org" * (i % 5 == 0)) for i in range(200)]
