@@ -5,7 +5,11 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from keelson.operators.forest import train_forest
 from keelson.plans import survival as V
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck
@@ -153,3 +157,13 @@ def test_survival_report_agrees_with_its_predictions(spark, small_dir):
     n = preds.count()
     assert sum(v for (s, _), v in report.items() if s == "confusion") == n
     assert math.isclose(sum(v for (s, _), v in report.items() if s == "importance"), 1.0, abs_tol=1e-4)
+
+
+def test_forest_keeps_rows_places_and_grows_the_same_trees(spark):
+    rows = [([float(i % 7), float(i % 11), float(i % 3)], float(i % 7 + i % 3 > 4)) for i in range(400)]
+    table = spark.createDataFrame(rows, "x array<double>, y double").coalesce(2)
+    forest = train_forest(table, "x", "y", num_trees=5, max_depth=4)
+    vectors = table.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
+    plain = RandomForestClassifier(numTrees=5, maxDepth=4, seed=42, cacheNodeIds=False).fit(vectors)
+    assert forest.getCacheNodeIds()
+    assert [t.toDebugString.split("\n", 1)[1] for t in forest.trees] == [t.toDebugString.split("\n", 1)[1] for t in plain.trees]
